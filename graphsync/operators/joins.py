@@ -1,0 +1,23 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only when its row count is proven small; otherwise the
+join stays a shuffle join and AQE may still choose a broadcast at runtime from
+real sizes. The check is for configuration-sized tables (indexers, mapping
+rules): counting them costs one tiny job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without further thought. Rows of the tables this
+# is used for are a few hundred bytes, so this bounds a broadcast to a few MB.
+MAX_BROADCAST_ROWS = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
