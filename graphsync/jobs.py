@@ -393,3 +393,68 @@ def count_described_triples(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_reindex_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status, message and recursion of each reindex request."""
     return rx.validate_requests(read_table(spark, base_dir, "reindex_requests"))
+
+
+def reindex_resources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upserts of the roots of non-recursive reindex requests."""
+    from graphsync.plans import reindex as rp
+    return rp.reindex_resources(IndexerRun(spark, base_dir))
+
+
+def reindex_recursive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resources reachable from each recursive request's root."""
+    from graphsync.plans import reindex as rp
+    return rp.reindex_recursive(IndexerRun(spark, base_dir)).drop("depth")
+
+
+def crawl_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least containment depth of each resource a recursive reindex reaches."""
+    from graphsync.plans import reindex as rp
+    return rp.reindex_recursive(IndexerRun(spark, base_dir)).select("request_id", "uri", "depth")
+
+
+def reindex_from_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every upsert the reindex requests cause, per indexer."""
+    from graphsync.plans import reindex as rp
+    return rp.reindex_from_requests(IndexerRun(spark, base_dir))
+
+
+def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search index rebuilt from empty by a recursive reindex of the repository root."""
+    from graphsync.plans import reindex as rp
+    return rp.full_rebuild(IndexerRun(spark, base_dir), V.root)
+
+
+def unreachable_resources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Available resources no container lists, which a full rebuild would miss."""
+    from graphsync.plans import reindex as rp
+    return rp.unreachable_resources(IndexerRun(spark, base_dir), V.root)
+
+
+# --- triple index maintenance ------------------------------------------------------
+
+def _triple_run(run: IndexerRun, ops: tuple[str, ...] = ("upsert", "remove")):
+    from graphsync.operators.triple_index import TripleIndexRun
+    acts = run.actions.where((F.col("indexer") == "triples") & F.col("op").isin(*ops))
+    graphs = run.profile.where("found").select("uri", "triples")
+    return TripleIndexRun(run.tables.triple_store, acts, graphs)
+
+
+def delete_triples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored triple index after the removals of the change log alone."""
+    return _triple_run(IndexerRun(spark, base_dir), ("remove",)).final_index()
+
+
+def replace_triples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored triple index after the routed upserts alone."""
+    return _triple_run(IndexerRun(spark, base_dir), ("upsert",)).final_index()
+
+
+def maintain_triple_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The triple index after the whole ordered change log."""
+    return _triple_run(IndexerRun(spark, base_dir)).final_index()
+
+
+def export_sparql_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SPARQL Update requests that bring an external store along, per action."""
+    return _triple_run(IndexerRun(spark, base_dir)).requests()

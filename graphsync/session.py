@@ -17,6 +17,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -37,7 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def apply_session_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable part of SESSION_CONF to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key == "spark.ui.enabled":
+        if key in ("spark.ui.enabled", "spark.ui.showConsoleProgress"):
             continue
         spark.conf.set(key, value)
 
