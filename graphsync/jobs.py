@@ -458,3 +458,103 @@ def maintain_triple_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_sparql_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SPARQL Update requests that bring an external store along, per action."""
     return _triple_run(IndexerRun(spark, base_dir)).requests()
+
+
+# --- whole indexer: batch and stream ---------------------------------------------
+
+def _restricted(spark: SparkSession, base_dir: str, only: list[str] | None) -> IndexerRun:
+    ixs = read_table(spark, base_dir, "indexers")
+    if only is not None:
+        ixs = ixs.where(F.col("indexer").isin(*only))
+    return IndexerRun(spark, base_dir, indexers=ixs)
+
+
+def index_changes_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the whole change log to every configured sink as one batch.
+
+    Sink tables are written under the shared checkpoint folder; the result is
+    the per-indexer count of actions and rejects.
+    """
+    from graphsync.plans.batch import apply_messages
+    from graphsync.plans.store import SinkStore, scratch_root
+    run = IndexerRun(spark, base_dir)
+    store = SinkStore(spark, scratch_root(spark, "index-batch"))
+    return apply_messages(run, store, run.messages, 0)
+
+
+def _stream(spark: SparkSession, base_dir: str, only: list[str] | None = None,
+            custom=()):
+    from graphsync.plans.store import SinkStore, scratch_root
+    from graphsync.streaming.stream import CHANGE_LOG_GLOB, run_to_end
+    run = _restricted(spark, base_dir, only)
+    root = scratch_root(spark, "index-stream")
+    store = SinkStore(spark, root)
+    checkpoint = root + "/_stream_checkpoint"
+    run_to_end(run, store, base_dir, checkpoint, custom_sinks=custom, file_glob=CHANGE_LOG_GLOB)
+    return run, store, checkpoint
+
+
+def stream_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the change stream into every sink; per-indexer totals."""
+    from graphsync.plans.batch import read_summary
+    _, store, _ = _stream(spark, base_dir)
+    return read_summary(store)
+
+
+def stream_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The search index maintained alone from the change stream."""
+    from graphsync.plans.batch import SEARCH
+    run, store, _ = _stream(spark, base_dir, ["search"])
+    return _seed_prior(run, store, "search", SEARCH)
+
+
+def stream_triple_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The triple index maintained alone from the change stream."""
+    from graphsync.plans.batch import TRIPLES
+    run, store, _ = _stream(spark, base_dir, ["triples"])
+    return _seed_prior(run, store, "triples", TRIPLES)
+
+
+def _seed_prior(run: IndexerRun, store, name: str, schema: str) -> DataFrame:
+    return store.read(name, schema)
+
+
+def resume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the stream, restart it from its checkpoint and replay its last
+    batch; the search index must be what one clean run gives."""
+    from graphsync.plans.batch import SEARCH
+    from graphsync.streaming.stream import CHANGE_LOG_GLOB, replay_last_batch, run_to_end
+    run, store, checkpoint = _stream(spark, base_dir)
+    run_to_end(run, store, base_dir, checkpoint, file_glob=CHANGE_LOG_GLOB)
+    replay_last_batch(run, store, run.tables.change_messages)
+    return store.read("search", SEARCH)
+
+
+def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions delivered to a registered sink ('custom', content kind RDF)."""
+    from graphsync.plans.batch import CustomSink, apply_messages
+    from graphsync.plans.store import SinkStore, scratch_root
+    root = scratch_root(spark, "custom-sink")
+    delivered_dir = root + "/delivered"
+
+    def deliver(actions: DataFrame, batch_id: int) -> None:
+        actions.select("seq", "hop", "uri", "op", "triples").write.mode("overwrite").parquet(
+            f"{delivered_dir}/batch={batch_id}")
+
+    run = IndexerRun(spark, base_dir)
+    store = SinkStore(spark, root + "/sinks")
+    apply_messages(run, store, run.messages, 0, (CustomSink("custom", "RDF", deliver),))
+    return spark.read.parquet(delivered_dir).select("seq", "hop", "uri", "op", "triples")
+
+
+def index_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resources present in only one of the final search and triple indexes."""
+    run = IndexerRun(spark, base_dir)
+    search = se.apply_latest(run.tables.search_index, _search_latest(run), run.documents)
+    triples = _triple_run(run).final_index()
+    docs = search.select(F.col("doc_id").alias("uri")).distinct().withColumn("in_search", F.lit(True))
+    subjects = triples.select(F.col("s").alias("uri")).distinct().withColumn("in_triples", F.lit(True))
+    both = docs.join(subjects, "uri", "full").join(run.current.select("uri"), "uri", "left_semi")
+    return (both.select("uri", F.coalesce("in_search", F.lit(False)).alias("in_search"),
+                        F.coalesce("in_triples", F.lit(False)).alias("in_triples"))
+            .where(F.col("in_search") != F.col("in_triples")))

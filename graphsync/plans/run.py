@@ -42,6 +42,22 @@ class IndexerRun:
         self._persist = persist
         self._persisted: list[DataFrame] = []
 
+    STATIC = ("current", "profile", "decoded", "facts", "documents", "indexers")
+
+    def for_messages(self, messages: DataFrame) -> "IndexerRun":
+        """A run over other messages that shares this run's resource-side results.
+
+        Resources, transform responses and the indexer configuration do not
+        depend on the events, so a stream computes them once and every
+        micro-batch reuses them.
+        """
+        other = IndexerRun(self.spark, self.tables.base_dir, self.vocab, messages=messages,
+                           indexers=self._indexers, persist=self._persist)
+        for name in self.STATIC:
+            setattr(other, name, getattr(self, name))
+        other._persisted = self._persisted
+        return other
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if self._persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
