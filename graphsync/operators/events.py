@@ -95,3 +95,19 @@ def events_per_resource(events: DataFrame) -> DataFrame:
             .agg(F.count(F.when(F.col("op") == "upsert", 1)).alias("upserts"),
                  F.count(F.when(F.col("op") == "remove", 1)).alias("removals"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+
+
+# --- SQL statements of the same results, for DuckDB over the stored tables ------
+# They restate the rules above in plain SQL and serve as independent checks.
+
+DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * FROM change_messages"
+
+EVENT_URI_SQL = f"""
+SELECT seq, regexp_replace(base_url, '/+$', '') || identifier AS uri
+FROM ({DISTINCT_MESSAGES_SQL})
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT message_id, min(seq) AS seq, count(*) AS deliveries
+FROM change_messages GROUP BY message_id HAVING count(*) > 1
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.session import cut_lineage
+from graphsync.session import LoopState
 
 FACT_COLUMNS = ["uri", "status", "found", "parse_error", "indexable", "cascades", "parent",
                 "transform_subject", "transform_key", "response_status", "fields_ok",
@@ -48,7 +48,7 @@ def cascade_chains(origins: DataFrame, facts: DataFrame, max_rounds: int = 10_00
     it goes on while the parent is found and again such a binary, and stops
     before a uri already on the chain. Returns (origin, hop, uri, child), hop
     counting from 1. Each round is one join of the frontier with the cascading
-    binaries; lineage is cut every round so a lost executor redoes one round.
+    binaries; lineage is cut every few rounds so a lost executor redoes few rounds.
     """
     links = facts.where(F.col("found") & F.col("cascades") & F.col("parent").isNotNull()).select(
         F.col("uri").alias("child"), F.col("parent").alias("next"))
@@ -56,11 +56,13 @@ def cascade_chains(origins: DataFrame, facts: DataFrame, max_rounds: int = 10_00
              .select(F.col("uri").alias("origin"), F.lit(1).alias("hop"),
                      F.col("next").alias("uri"), F.col("child"),
                      F.array(F.col("child"), F.col("next")).alias("path")))
-    start = cut_lineage(start)
-    result = start
+    loop = LoopState(partitions=origins.sparkSession.sparkContext.defaultParallelism)
+    start = loop.settle(start, "frontier")
+    result = loop.settle(start.drop("path"), "result")
+    loop.last_count = result.count()
     frontier = start
     rounds = 0
-    while not frontier.isEmpty():
+    while loop.last_count > 0:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("parent cascade did not finish within max_rounds")
@@ -68,6 +70,9 @@ def cascade_chains(origins: DataFrame, facts: DataFrame, max_rounds: int = 10_00
                 .where(~F.array_contains(F.col("path"), F.col("next")))
                 .select("origin", (F.col("hop") + 1).alias("hop"), F.col("next").alias("uri"),
                         "child", F.array_append(F.col("path"), F.col("next")).alias("path")))
-        frontier = cut_lineage(step)
-        result = result.unionByName(frontier)
-    return result.drop("path")
+        frontier = loop.settle(step, "frontier")
+        found = loop.last_count
+        if found:
+            result = loop.settle(result.unionByName(frontier.drop("path")), "result")
+        loop.last_count = found
+    return result

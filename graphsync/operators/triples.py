@@ -69,3 +69,15 @@ def count_described_triples(index: DataFrame, uris: DataFrame) -> DataFrame:
     return (uris.select("uri").distinct()
             .join(counts, F.col("uri") == F.col("s"), "left")
             .select("uri", F.coalesce(F.col("triples"), F.lit(0)).cast("long").alias("triples")))
+
+
+# SQL statements of the same reads, for DuckDB over the stored tables.
+URI_IN_SCOPE_SQL = """
+SELECT s, o, (o = s OR starts_with(o, s || '/') OR starts_with(o, s || '#')) AS in_scope
+FROM (SELECT DISTINCT s, o FROM triple_store WHERE o_kind = 'iri')
+"""
+
+MATCH_TRIPLES_SQL = """
+SELECT DISTINCT s AS child, o AS parent, o_kind AS kind FROM triple_store
+WHERE p = 'http://vocab.example.net/repository#hasParent'
+"""

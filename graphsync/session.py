@@ -74,3 +74,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class LoopState:
+    """Materialise the variables of an iterative job round by round.
+
+    ``settle(df, name)`` persists and counts the new value of loop variable
+    ``name``, then releases the value it replaces, so the cache holds one copy
+    per variable instead of one per round (Spark matches every new plan against
+    all cached plans, so a growing cache slows every later round). Every
+    ``every`` rounds of a variable its value is written to the reliable
+    checkpoint folder instead, which cuts the lineage a lost executor would
+    otherwise have to replay.
+    """
+
+    def __init__(self, every: int = 4, partitions: int | None = None):
+        self.every = every
+        self.partitions = partitions
+        self.round = 0
+        self.last_count = 0
+        self._rounds: dict[str, int] = {}
+        self._held: dict[str, DataFrame] = {}
+
+    def settle(self, df: DataFrame, name: str = "frontier") -> DataFrame:
+        self.round += 1
+        n = self._rounds.get(name, 0) + 1
+        self._rounds[name] = n
+        if self.partitions:
+            df = df.coalesce(self.partitions)
+        out = cut_lineage(df) if n % self.every == 0 else df.persist()
+        self.last_count = out.count()
+        previous = self._held.get(name)
+        if previous is not None:
+            previous.unpersist()
+        self._held[name] = out
+        return out
+
+    def release(self) -> None:
+        """Drop every value still held (call when the loop's result is written)."""
+        for df in self._held.values():
+            df.unpersist()
+        self._held.clear()

@@ -108,3 +108,18 @@ def explode_triples(profile: DataFrame, graph_col: str = "graph") -> DataFrame:
     return (profile.where(F.col("found"))
             .select(F.col("uri").alias(graph_col), F.explode("triples").alias("t"))
             .select(graph_col, *[F.col("t." + c).alias(c) for c in TRIPLE_COLUMNS]))
+
+
+# SQL statement of current_resources, for DuckDB over the stored tables.
+CURRENT_RESOURCES_SQL = """
+SELECT uri, fetched_at, status, (status = 200 AND rdf_body IS NOT NULL) AS available
+FROM resources
+QUALIFY row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC) = 1
+"""
+
+FETCH_XML_EXPORTS_SQL = """
+SELECT uri, xml_export AS export FROM (
+  SELECT * FROM resources
+  QUALIFY row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC) = 1)
+WHERE status = 200 AND xml_export IS NOT NULL
+"""
