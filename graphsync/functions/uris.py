@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # --- RFC 3986 URI-reference syntax -------------------------------------------
 # Non-ASCII characters are accepted anywhere a printable character may stand,
 # except white space and control characters, which are rejected first.
-_NON_ASCII = r"[^\x00-\x7F]"
+# Written so that Java regular expressions and RE2 (DuckDB) read it alike.
+_NON_ASCII = r"\x{80}-\x{10FFFF}"
 _PCHAR = r"[A-Za-z0-9\-._~!$&'()*+,;=:@%" + _NON_ASCII + "]"
 _PCHAR_NC = r"[A-Za-z0-9\-._~!$&'()*+,;=@%" + _NON_ASCII + "]"
 _USERINFO = r"[A-Za-z0-9\-._~!$&'()*+,;=:%" + _NON_ASCII + "]"
@@ -29,7 +30,7 @@ _RELATIVE = (r"(?://" + _AUTHORITY + _PATH_ABEMPTY + r"|/(?:" + _PCHAR + r"+"
              + _PATH_ABEMPTY + r")?|" + _PCHAR_NC + r"+" + _PATH_ABEMPTY + r")?")
 URI_REFERENCE_PATTERN = r"^(?:" + _ABSOLUTE + r"|" + _RELATIVE + r")" + _QUERY_FRAGMENT + r"$"
 _FORBIDDEN_CHAR = r"[\p{Z}\p{Cc}\s]"
-_BAD_PERCENT = r"%(?![0-9A-Fa-f]{2})"
+_BAD_PERCENT = r"%(?:[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)"
 
 
 def is_valid_uri(col: Column) -> Column:
@@ -84,3 +85,14 @@ def last_describedby(link_headers: Column) -> Column:
     pattern = r'^\s*<([^>]*)>.*;\s*rel\s*=\s*(?:"describedby"|describedby)\s*(?:;.*)?$'
     matching = F.filter(link_headers, lambda h: h.rlike(pattern))
     return F.regexp_extract(F.try_element_at(matching, F.lit(-1)), pattern, 1)
+
+
+def _sql_literal(pattern: str) -> str:
+    return "'" + pattern.replace("'", "''") + "'"
+
+
+def valid_uri_sql(column: str) -> str:
+    """DuckDB SQL of ``is_valid_uri`` over ``column``, for SQL statements of the jobs."""
+    return (f"(NOT regexp_matches({column}, {_sql_literal(_FORBIDDEN_CHAR)}) "
+            f"AND NOT regexp_matches({column}, {_sql_literal(_BAD_PERCENT)}) "
+            f"AND regexp_matches({column}, {_sql_literal(URI_REFERENCE_PATTERN)}))")

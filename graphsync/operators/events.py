@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.config import DEFAULT_VOCABULARY, Vocabulary
-from graphsync.functions.uris import event_uri, is_valid_uri
+from graphsync.functions.uris import event_uri, is_valid_uri, valid_uri_sql
 
 MESSAGE_COLUMNS = ["message_id", "seq", "ts", "base_url", "identifier",
                    "event_type", "properties", "user_name"]
@@ -111,3 +111,33 @@ REDELIVERY_REPORT_SQL = """
 SELECT message_id, min(seq) AS seq, count(*) AS deliveries
 FROM change_messages GROUP BY message_id HAVING count(*) > 1
 """
+
+_BUILT_URIS_SQL = f"""
+SELECT *, regexp_replace(base_url, '/+$', '') || identifier AS uri
+FROM ({DISTINCT_MESSAGES_SQL})
+"""
+
+REJECT_MALFORMED_EVENTS_SQL = f"""
+SELECT seq, message_id, uri,
+       CASE WHEN base_url IS NULL OR identifier IS NULL THEN 'missing_header'
+            ELSE 'invalid_uri' END AS reason
+FROM ({_BUILT_URIS_SQL})
+WHERE base_url IS NULL OR identifier IS NULL OR NOT {valid_uri_sql('uri')}
+"""
+
+DECODE_EVENTS_SQL = f"""
+SELECT seq, ts, uri,
+       CASE WHEN event_type = '{DEFAULT_VOCABULARY.removal_type}' THEN 'remove'
+            ELSE 'upsert' END AS op
+FROM ({_BUILT_URIS_SQL})
+WHERE base_url IS NOT NULL AND identifier IS NOT NULL AND {valid_uri_sql('uri')}
+"""
+
+CLASSIFY_EVENTS_SQL = f"SELECT seq, uri, op FROM ({DECODE_EVENTS_SQL})"
+
+EVENTS_PER_RESOURCE_SQL = f"""
+SELECT uri, count(*) FILTER (WHERE op = 'upsert') AS upserts,
+       count(*) FILTER (WHERE op = 'remove') AS removals,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({DECODE_EVENTS_SQL}) GROUP BY uri
+"""

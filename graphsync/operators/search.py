@@ -6,6 +6,7 @@ compared, joined and de-duplicated without map columns.
 
 from __future__ import annotations
 
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +88,18 @@ def search_phrase(index: DataFrame, field: str, phrase: str) -> DataFrame:
     Tokens are joined by one space on both sides, so a phrase match is a
     substring match bounded by spaces; tokens of two values are never joined.
     """
-    words = [w.lower() for w in __import__("regex").findall(r"[\p{L}\p{N}]+", phrase)]
+    words = [w.lower() for w in regex.findall(_TOKEN, phrase)]
     if not words:
         return index.where(F.lit(False)).select("doc_id")
     needle = " " + " ".join(words) + " "
     joined = F.concat(F.lit(" "), F.array_join(tokens(F.col("value")), " "), F.lit(" "))
     return (index.where((F.col("field") == field) & (F.instr(joined, needle) > 0))
             .select("doc_id").distinct())
+
+
+# SQL statement of search_term with the parameters its job uses.
+SEARCH_TERM_SQL = """
+SELECT DISTINCT doc_id FROM search_index
+WHERE field = 'subject'
+  AND list_contains(regexp_extract_all(lower(value), '[\\p{L}\\p{N}]+'), 'goats')
+"""

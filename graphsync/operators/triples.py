@@ -81,3 +81,38 @@ MATCH_TRIPLES_SQL = """
 SELECT DISTINCT s AS child, o AS parent, o_kind AS kind FROM triple_store
 WHERE p = 'http://vocab.example.net/repository#hasParent'
 """
+
+_CHANGED_URIS_SQL = "SELECT DISTINCT uri FROM ({events})"
+
+DESCRIBE_SQL = """
+SELECT t.s, t.p, t.o, t.o_kind, t.datatype, t.lang FROM triple_store t
+WHERE t.s IN ({changed})
+"""
+
+COUNT_DESCRIBED_TRIPLES_SQL = """
+SELECT u.uri, count(t.s) AS triples
+FROM ({changed}) u LEFT JOIN triple_store t ON t.s = u.uri GROUP BY u.uri
+"""
+
+REMOVAL_SCOPE_LINKED_SQL = """
+SELECT DISTINCT seq, root, subject FROM (
+  SELECT r.seq, r.uri AS root, r.uri AS subject FROM ({removals}) r
+  UNION ALL
+  SELECT r.seq, r.uri, t.o FROM ({removals}) r JOIN triple_store t ON t.s = r.uri
+  WHERE t.o_kind = 'iri' AND (t.o = r.uri OR starts_with(t.o, r.uri || '/')
+                              OR starts_with(t.o, r.uri || '#')))
+"""
+
+REMOVAL_SCOPE_SUBTREE_SQL = """
+SELECT DISTINCT seq, root, subject FROM (
+  SELECT r.seq, r.uri AS root, r.uri AS subject FROM ({removals}) r
+  UNION ALL
+  SELECT r.seq, r.uri, t.s FROM ({removals}) r JOIN (SELECT DISTINCT s FROM triple_store) t
+    ON t.s = r.uri OR starts_with(t.s, r.uri || '/') OR starts_with(t.s, r.uri || '#'))
+"""
+
+
+def scope_sql(template: str, events_sql: str) -> str:
+    """Fill a statement above with the decoded-events statement."""
+    removals = f"SELECT seq, uri FROM ({events_sql}) WHERE op = 'remove'"
+    return template.format(changed=_CHANGED_URIS_SQL.format(events=events_sql), removals=removals)
