@@ -2,15 +2,14 @@
 
 ``IndexerRun`` wires the operators together lazily. Results several sinks
 share (the parsed resources, their facts, the decoded transform responses and
-the routing outcomes) are persisted, so each resource is looked up and parsed
-once per run however many sinks read it.
+the routing outcomes) are materialised in the checkpoint folder, so each
+resource is looked up and parsed once per run however many sinks read it.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from graphsync.operators.facts import cascade_chains, resource_facts
 from graphsync.operators.search import build_documents
 from graphsync.sources import resources as rs
 from graphsync.sources import transforms as tr
+from graphsync.session import cut_lineage
 from graphsync.sources.tables import Tables
 
 
@@ -59,15 +59,18 @@ class IndexerRun:
         return other
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a shared intermediate once, in the reliable checkpoint folder.
+
+        Later plans then start from a scan of it: the resource parse is not
+        repeated per sink, its large expression tree is not re-analysed by
+        every plan built on it, and a lost executor does not redo the parse.
+        """
         if self._persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(df)
+            df = cut_lineage(df)
         return df
 
     def release(self) -> None:
-        """Drop the persisted intermediates of this run."""
-        for df in self._persisted:
-            df.unpersist()
+        """Drop references to this run's materialised intermediates."""
         self._persisted.clear()
 
     # --- events ---------------------------------------------------------------
