@@ -475,20 +475,23 @@ def index_changes_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     Sink tables are written under the shared checkpoint folder; the result is
     the per-indexer count of actions and rejects.
     """
-    from graphsync.plans.batch import apply_messages
+    from graphsync.plans.batch import apply_messages, seed_from_tables
     from graphsync.plans.store import SinkStore, scratch_root
     run = IndexerRun(spark, base_dir)
     store = SinkStore(spark, scratch_root(spark, "index-batch"))
+    seed_from_tables(store, run)
     return apply_messages(run, store, run.messages, 0)
 
 
 def _stream(spark: SparkSession, base_dir: str, only: list[str] | None = None,
             custom=()):
+    from graphsync.plans.batch import seed_from_tables
     from graphsync.plans.store import SinkStore, scratch_root
     from graphsync.streaming.stream import CHANGE_LOG_GLOB, run_to_end
     run = _restricted(spark, base_dir, only)
     root = scratch_root(spark, "index-stream")
     store = SinkStore(spark, root)
+    seed_from_tables(store, run)
     checkpoint = root + "/_stream_checkpoint"
     run_to_end(run, store, base_dir, checkpoint, custom_sinks=custom, file_glob=CHANGE_LOG_GLOB)
     return run, store, checkpoint
@@ -532,7 +535,7 @@ def resume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions delivered to a registered sink ('custom', content kind RDF)."""
-    from graphsync.plans.batch import CustomSink, apply_messages
+    from graphsync.plans.batch import CustomSink, apply_messages, seed_from_tables
     from graphsync.plans.store import SinkStore, scratch_root
     root = scratch_root(spark, "custom-sink")
     delivered_dir = root + "/delivered"
@@ -543,6 +546,7 @@ def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run = IndexerRun(spark, base_dir)
     store = SinkStore(spark, root + "/sinks")
+    seed_from_tables(store, run)
     apply_messages(run, store, run.messages, 0, (CustomSink("custom", "RDF", deliver),))
     return spark.read.parquet(delivered_dir).select("seq", "hop", "uri", "op", "triples")
 

@@ -56,13 +56,22 @@ class SinkStore:
     def table_path(self, sink: str, version: int) -> str:
         return os.path.join(self.root, sink, f"v{version:012d}")
 
+    def seed_path(self, sink: str) -> str:
+        return os.path.join(self.root, sink, "seed")
+
+    def seed(self, sink: str, df: DataFrame) -> None:
+        """Start ``sink`` from an existing table (the state before the first batch)."""
+        df.write.mode("overwrite").parquet(self.seed_path(sink))
+
     def read(self, sink: str, empty_schema: str) -> DataFrame:
-        """Newest committed version of ``sink``, or an empty table."""
+        """Newest committed version of ``sink``, else its seed, else an empty table."""
         state = self.state()
         version = state.get("tables", {}).get(sink)
-        if version is None:
-            return self.spark.createDataFrame([], empty_schema)
-        return self.spark.read.parquet(self.table_path(sink, version))
+        if version is not None:
+            return self.spark.read.parquet(self.table_path(sink, version))
+        if os.path.isdir(self.seed_path(sink)):
+            return self.spark.read.parquet(self.seed_path(sink))
+        return self.spark.createDataFrame([], empty_schema)
 
     def write(self, sink: str, df: DataFrame, version: int) -> None:
         """Write one sink's new version (overwriting a torn earlier attempt)."""
