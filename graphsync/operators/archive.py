@@ -58,7 +58,7 @@ def rdf_archive(run) -> DataFrame:
 def xml_archive(run) -> DataFrame:
     """Final state of the XML archive: path, uri, op, seq, content bytes."""
     latest = run.latest()
-    exports = run.profile.select("uri", "xml_export")
+    exports = run.current.select("uri", "xml_export")
     parts = []
     for ix in run.indexers:
         if ix.content_kind != "JCRXML_PERSISTENCE":

@@ -54,7 +54,7 @@ def resource_profile(current: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY)
     found (available and parsed), triples (the parsed graph; NULL when not
     found), n_triples, indexable, cascades (a binary outside the system area),
     parent, transform_subject, transform_key, subject_types, children,
-    has_export, xml_export.
+    has_export. The export bytes stay in ``current``; only the XML archive reads them.
     """
     parsed = parse_turtle(
         current.withColumn("__body", F.when(F.col("available"), F.col("rdf_body"))),
@@ -95,7 +95,6 @@ def resource_profile(current: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY)
             triples, lambda t: (t["p"] == vocab.contains_predicate) & (t["o_kind"] == "iri"))))
         .alias("children"),
         ((F.col("status") == 200) & F.col("xml_export").isNotNull()).alias("has_export"),
-        "xml_export",
     )
     subject_types = F.when(F.col("found") & F.col("transform_subject").isNotNull(), F.array_distinct(
         _objects(triples, lambda t: (t["s"] == F.col("transform_subject"))
