@@ -129,6 +129,7 @@ def test_triple_index_equals_replay_on_random_histories(spark):
             spark.createDataFrame(prior, "s string, p string, o string, o_kind string, datatype string, lang string"),
             spark.createDataFrame(actions, "seq bigint, hop int, uri string, op string"),
             spark.createDataFrame([(u, g) for u, g in graphs.items()],
-                                  "uri string, triples array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>"))
+                                  "uri string, triples array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>"),
+            bucket_seqs=rnd.choice([3, 5, 1000]))
         got = {tuple(r) for r in run.final_index().collect()}
         assert got == _replay(prior, graphs, actions)
