@@ -21,3 +21,48 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key is hot when it holds more than this share of the rows on the many side.
+HOT_SHARE = 0.01
+# Rows of a hot key are spread over this many salts.
+SALTS = 32
+
+
+def hot_keys(many: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding more than ``share`` of ``many``'s rows.
+
+    At most 1/share keys can qualify, so the list is bounded whatever the data
+    size. The count is a map-side partial aggregation.
+    """
+    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        if total == 0:
+            return []
+        limit = max(1, int(total * share))
+        hot = counts.where(F.col("n") > limit).select(key).limit(int(1 / share) + 1).collect()
+        return [r[key] for r in hot]
+    finally:
+        counts.unpersist()
+
+
+def lookup_join(many: DataFrame, one: DataFrame, key: str, salt_by: str, how: str = "left",
+                share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+    """Join ``many`` to ``one`` (one row per key) on ``key``, splitting hot keys.
+
+    Rows of a hot key on the many side get a salt from a hash of ``salt_by``;
+    the matching row of ``one`` is repeated once per salt (an explode of a
+    salt sequence, not a cross join). Other keys join with salt 0, so only hot
+    keys pay the replication.
+    """
+    hot = hot_keys(many, key, share)
+    if not hot:
+        return many.join(one, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_many = many.withColumn(
+        "__salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts))).otherwise(F.lit(0)))
+    salted_one = one.withColumn("__salt", F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                .otherwise(F.array(F.lit(0))))
+    salted_one = salted_one.withColumn("__salt", F.explode("__salt"))
+    return salted_many.join(salted_one, [key, "__salt"], how).drop("__salt")

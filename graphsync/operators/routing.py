@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from graphsync.config import FILE_TARGETS, JCRXML, KEYED_TARGETS, NAMEDFIELDS
 from graphsync.functions.archive import archive_path
+from graphsync.operators.joins import lookup_join
 
 MAX_INDEXERS = 1_000
 RDF_LANGS = ("TURTLE", "N-TRIPLES", "N3", "RDF/XML", "RDF/XML-ABBREV")
@@ -95,7 +96,9 @@ def outcomes(events: DataFrame, facts: DataFrame, chains: DataFrame,
     targets = upsert_targets(events, facts, chains).withColumn(
         "cause", F.when(F.col("cause") == "event", F.lit(cause_event)).otherwise(F.col("cause")))
     narrow = facts.select("uri", "found", "parse_error", "indexable", "fields_reason", "has_export")
-    looked_up = targets.join(narrow, "uri", "left")
+    # A resource may receive a large share of all events: its targets are
+    # spread over several tasks instead of one.
+    looked_up = lookup_join(targets, narrow, "uri", salt_by="seq")
     null_ix = F.lit(None).cast("string")
     failed = (looked_up.where(~F.coalesce(F.col("found"), F.lit(False)))
               .select("seq", "ts", "hop", "uri", F.lit("upsert").alias("op"), "cause",
