@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.config import DEFAULT_VOCABULARY, FILE_TARGETS, JCRXML
+from graphsync.config import DEFAULT_VOCABULARY, FILE_TARGETS
 from graphsync.functions.archive import archive_path as archive_path_expr
 from graphsync.functions.archive import journal_name as journal_name_expr
 from graphsync.functions.rdf_text import serialize
