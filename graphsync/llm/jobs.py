@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.llm import language_id, near_dedup, quality_classifier, quality_rules, token_counts, url_filter
-from graphsync.llm.shared import labelled_ids, table
+from graphsync.llm import (
+    cross_entropy,
+    decontamination,
+    language_id,
+    mixing,
+    near_dedup,
+    pii,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    url_filter,
+)
+from graphsync.llm.shared import labelled_ids, table, written
 
 TOKEN_LIMIT = 1024
 #: Labelled documents that the target models learn from, at most.
@@ -61,3 +72,31 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, linked by two-word shingles."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), shingle_words=2)
+
+
+def score_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss per token of every document under models of good labelled text and of all text."""
+    documents = table(spark, folder, "documents")
+    models = cross_entropy.fit(with_target_flag(spark, documents, folder), F.col("is_target"))
+    return cross_entropy.score(documents, models, keep=("doc_id",))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers and names."""
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mix with flatter source weights, as large as the corpus."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("row.doc_id", "row.source", "n_tokens", "weight", "pass", "position")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = written(pii.find_spans(table(spark, folder, "documents").select("doc_id", "text"))
+                    .select(F.struct("row.doc_id").alias("row"), "sure", "proposed"), "spans")
+    counts = [F.expr(f"size(filter(sure, x -> x.kind = '{p.kind}'))").cast("long").alias(f"n_{p.kind}") for p in pii.SURE]
+    return pii.classify(found, pii.fit(found)).select(
+        "row.doc_id", *counts, F.sha2(pii.described("sure"), 256).alias("base_sha256"),
+        pii.described("spans").alias("spans"))
