@@ -8,9 +8,9 @@
 3. Documents that agree in all coordinates of a band share a bucket. At
    similarity 0.8 a pair shares no bucket with a chance of about 3 in a million.
 4. Buckets are verified on the full sets by leaders: a leader is compared with
-   the members that aren't in its group yet, then leaves the bucket. The number
-   of leaders grows by round until no bucket holds two groups, so a large group
-   of copies costs one comparison per member instead of all pairs.
+   the members that aren't in its group yet, then leaves the bucket. Leaders come
+   from a bucket's oldest group first, so most strays join it after a few
+   comparisons, and their number grows by round until no bucket holds two groups.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from graphsync.llm.shared import written
 
 BANDS, ROWS = 32, 5
 COORDINATES = BANDS * ROWS
-_LEADERS_GROW = 8
+_LEADERS_GROW = 16
 
 
 def shingle_sets(group: Group, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +157,7 @@ def link_groups(classes: DataFrame, sets_of, similarity: float) -> DataFrame:
         return classes.sparkSession.createDataFrame([], "id long, component long")
     sets = written(sets_of(members.select("id").distinct()), "shingle-sets")
     groups = None
-    leaders = 1
+    leaders, tested = _LEADERS_GROW, None
     while True:
         if groups is None:
             marked = members.withColumn("component", F.col("id"))
@@ -169,12 +169,16 @@ def link_groups(classes: DataFrame, sets_of, similarity: float) -> DataFrame:
             marked = written(marked.join(mixed, "bucket"), "open-buckets")
             if marked.isEmpty():
                 return groups
-            rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+            rank = F.row_number().over(Window.partitionBy("bucket").orderBy("component", F.xxhash64("id"), "id"))
             leading = (marked.withColumn("rank", rank).where(F.col("rank") <= leaders)
                        .selectExpr("bucket", "id as leader", "component as group"))
         leading = written(leading, "leaders")
         pairs = (marked.join(leading, "bucket").where("id != leader and component != group")
                  .selectExpr("least(id, leader) as a", "greatest(id, leader) as b").distinct())
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = written(pairs, "pairs")
+        tested = pairs if tested is None else tested.union(pairs)
         found = (pairs.join(sets.selectExpr("id as b", "shingles as y"), "b")
                  .join(sets.selectExpr("id as a", "shingles as x"), "a")
                  .selectExpr("a", "b", "size(x) + size(y) as total", "size(array_intersect(x, y)) as same")
