@@ -163,7 +163,7 @@ def _sql_object(tok: str, i: str, prefixes: str, base: str) -> str:
 
 
 def _sql_subject(tok: str, i: str, prefixes: str, base: str) -> str:
-    return (f"CASE WHEN startswith({tok}, '_:') THEN named_struct('s', substr({tok}, 3), 'bnode', true) "
+    return (f"CASE WHEN startswith({tok}, '_:') THEN named_struct('s', {tok}, 'bnode', true) "
             f"ELSE named_struct('s', {_sql_iri_term(tok, i, prefixes, base)}, 'bnode', false) END")
 
 

@@ -26,7 +26,7 @@ from graphsync.operators.routing import sink_rejects
 from graphsync.plans.run import IndexerRun
 from graphsync.sources import resources as rs
 from graphsync.sources import transforms as tr
-from graphsync.sources.tables import read_table
+from graphsync.sources.tables import read_table, table_path
 
 V = DEFAULT_VOCABULARY
 
@@ -73,12 +73,12 @@ def events_per_resource(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def current_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest fetch of each resource and whether it is available."""
-    return IndexerRun(spark, base_dir).current.select("uri", "fetched_at", "status", "available")
+    return rs.current_resources(read_table(spark, base_dir, "resources"), "fetched_at", "status", "available")
 
 
 def resolve_description(spark: SparkSession, base_dir: str) -> DataFrame:
     """URI whose RDF describes each resource."""
-    return rs.resolve_description(IndexerRun(spark, base_dir).current)
+    return rs.resolve_description(rs.current_resources(read_table(spark, base_dir, "resources"), "link_headers"))
 
 
 def parse_triples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def parse_triples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fetch_xml_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """XML export bytes of resources fetched with status 200."""
-    return rs.xml_exports(IndexerRun(spark, base_dir).current)
+    return rs.xml_exports(rs.current_resources(read_table(spark, base_dir, "resources"), "status", "xml_export"))
 
 
 def enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,31 +469,35 @@ def _restricted(spark: SparkSession, base_dir: str, only: list[str] | None) -> I
     return IndexerRun(spark, base_dir, indexers=ixs)
 
 
-def index_changes_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def index_changes_batch(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the whole change log to every configured sink as one batch.
 
-    Sink tables are written under the shared checkpoint folder; the result is
-    the per-indexer count of actions and rejects.
+    Sink tables live under ``store_root``, by default a new folder beside the
+    checkpoints. A later run with the same root applies only new messages. The
+    result is the per-indexer count of all actions and rejects so far.
     """
-    from graphsync.plans.batch import apply_messages, seed_from_tables
+    from graphsync.plans.batch import apply_messages, read_summary, seed_from_tables
     from graphsync.plans.store import SinkStore, scratch_root
     run = IndexerRun(spark, base_dir)
-    store = SinkStore(spark, scratch_root(spark, "index-batch"))
-    seed_from_tables(store, run)
-    return apply_messages(run, store, run.messages, 0)
+    store = SinkStore(spark, store_root or scratch_root(spark, "index-batch"))
+    last = store.last_version()
+    if last is None:
+        seed_from_tables(store, run)
+    apply_messages(run, store, run.messages, 0 if last is None else last + 1)
+    return read_summary(store)
 
 
 def _stream(spark: SparkSession, base_dir: str, only: list[str] | None = None,
             custom=()):
     from graphsync.plans.batch import seed_from_tables
     from graphsync.plans.store import SinkStore, scratch_root
-    from graphsync.streaming.stream import CHANGE_LOG_GLOB, run_to_end
+    from graphsync.streaming.stream import run_to_end
     run = _restricted(spark, base_dir, only)
     root = scratch_root(spark, "index-stream")
     store = SinkStore(spark, root)
     seed_from_tables(store, run)
     checkpoint = root + "/_stream_checkpoint"
-    run_to_end(run, store, base_dir, checkpoint, custom_sinks=custom, file_glob=CHANGE_LOG_GLOB)
+    run_to_end(run, store, table_path(base_dir, "change_messages"), checkpoint, custom_sinks=custom)
     return run, store, checkpoint
 
 
@@ -507,28 +511,24 @@ def stream_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The search index maintained alone from the change stream."""
     from graphsync.plans.batch import SEARCH
-    run, store, _ = _stream(spark, base_dir, ["search"])
-    return _seed_prior(run, store, "search", SEARCH)
+    _, store, _ = _stream(spark, base_dir, ["search"])
+    return store.read("search", SEARCH)
 
 
 def stream_triple_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The triple index maintained alone from the change stream."""
     from graphsync.plans.batch import TRIPLES
-    run, store, _ = _stream(spark, base_dir, ["triples"])
-    return _seed_prior(run, store, "triples", TRIPLES)
-
-
-def _seed_prior(run: IndexerRun, store, name: str, schema: str) -> DataFrame:
-    return store.read(name, schema)
+    _, store, _ = _stream(spark, base_dir, ["triples"])
+    return store.read("triples", TRIPLES)
 
 
 def resume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the stream, restart it from its checkpoint and replay its last
     batch; the search index must be what one clean run gives."""
     from graphsync.plans.batch import SEARCH
-    from graphsync.streaming.stream import CHANGE_LOG_GLOB, replay_last_batch, run_to_end
+    from graphsync.streaming.stream import replay_last_batch, run_to_end
     run, store, checkpoint = _stream(spark, base_dir)
-    run_to_end(run, store, base_dir, checkpoint, file_glob=CHANGE_LOG_GLOB)
+    run_to_end(run, store, table_path(base_dir, "change_messages"), checkpoint)
     replay_last_batch(run, store, run.tables.change_messages)
     return store.read("search", SEARCH)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.archive import archive_path, journal_name
 from graphsync.functions.rdf_text import serialize
+from graphsync.sources.resources import current_resources
 from graphsync.sources.transforms import format_record
 
 
@@ -42,8 +43,10 @@ def rdf_archive(run) -> DataFrame:
         lang = ix.rdf_lang or "TURTLE"
         ext = ix.extension or (".nt" if lang == "N-TRIPLES" else ".ttl")
         files = _latest_by_path(latest.where(F.col("indexer") == ix.indexer), ext)
-        content = F.when(F.col("op") == "upsert", serialize(F.col("triples"), lang)).otherwise(
-            F.lit(""))
+        # A removal leaves an empty graph, which in RDF/XML is not an empty file.
+        kept = F.filter("triples", lambda _: F.col("op") == "upsert")
+        none = F.array().cast(graphs.schema["triples"].dataType)
+        content = serialize(F.coalesce(kept, none), lang)
         parts.append(files.join(graphs, "uri", "left").select(
             "indexer", "path", "uri", "op", "seq", content.alias("content")))
     if not parts:
@@ -58,7 +61,7 @@ def rdf_archive(run) -> DataFrame:
 def xml_archive(run) -> DataFrame:
     """Final state of the XML archive: path, uri, op, seq, content bytes."""
     latest = run.latest()
-    exports = run.current.select("uri", "xml_export")
+    exports = current_resources(run.tables.resources, "xml_export")
     parts = []
     for ix in run.indexers:
         if ix.content_kind != "JCRXML_PERSISTENCE":

@@ -40,7 +40,7 @@ def resource_facts(profile: DataFrame, transform_results: DataFrame,
     return joined.withColumn("fields_reason", reason).select(*FACT_COLUMNS)
 
 
-def cascade_chains(origins: DataFrame, facts: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def cascade_chains(origins: DataFrame, facts: DataFrame) -> DataFrame:
     """Parent chain of each origin resource that cascades.
 
     ``origins`` holds the uris that receive found upserts. The chain starts at
@@ -50,22 +50,19 @@ def cascade_chains(origins: DataFrame, facts: DataFrame, max_rounds: int = 10_00
     counting from 1. Each round is one join of the frontier with the cascading
     binaries; lineage is cut every few rounds so a lost executor redoes few rounds.
     """
-    links = facts.where(F.col("found") & F.col("cascades") & F.col("parent").isNotNull()).select(
+    links = facts.where(F.col("found") & F.col("cascades") & F.col("parent").isNotNull()
+                        & (F.col("parent") != F.col("uri"))).select(
         F.col("uri").alias("child"), F.col("parent").alias("next"))
     start = (origins.select("uri").distinct().join(links, F.col("uri") == F.col("child"))
              .select(F.col("uri").alias("origin"), F.lit(1).alias("hop"),
                      F.col("next").alias("uri"), F.col("child"),
                      F.array(F.col("child"), F.col("next")).alias("path")))
-    loop = LoopState(partitions=origins.sparkSession.sparkContext.defaultParallelism)
+    loop = LoopState()
     start = loop.settle(start, "frontier")
     result = loop.settle(start.drop("path"), "result")
     loop.last_count = result.count()
     frontier = start
-    rounds = 0
     while loop.last_count > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("parent cascade did not finish within max_rounds")
         step = (frontier.drop("child").join(links, F.col("uri") == F.col("child"))
                 .where(~F.array_contains(F.col("path"), F.col("next")))
                 .select("origin", (F.col("hop") + 1).alias("hop"), F.col("next").alias("uri"),

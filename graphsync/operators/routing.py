@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from graphsync.config import FILE_TARGETS, JCRXML, KEYED_TARGETS, NAMEDFIELDS
 from graphsync.functions.archive import archive_path
-from graphsync.operators.joins import lookup_join
 
-MAX_INDEXERS = 1_000
 RDF_LANGS = ("TURTLE", "N-TRIPLES", "N3", "RDF/XML", "RDF/XML-ABBREV")
 
 
@@ -33,9 +31,7 @@ class Indexer:
 
 def load_indexers(indexers: DataFrame) -> list[Indexer]:
     """Read the indexer configuration (a few rows) and validate it up front."""
-    rows = indexers.limit(MAX_INDEXERS + 1).collect()
-    if len(rows) > MAX_INDEXERS:
-        raise ValueError("indexer configuration holds too many rows")
+    rows = indexers.collect()
     out = [Indexer(r["indexer"], r["content_kind"], r["target"], r["rdf_lang"],
                    r["extension"], r["index_name"]) for r in rows]
     for ix in out:
@@ -96,9 +92,9 @@ def outcomes(events: DataFrame, facts: DataFrame, chains: DataFrame,
     targets = upsert_targets(events, facts, chains).withColumn(
         "cause", F.when(F.col("cause") == "event", F.lit(cause_event)).otherwise(F.col("cause")))
     narrow = facts.select("uri", "found", "parse_error", "indexable", "fields_reason", "has_export")
-    # A resource may receive a large share of all events: its targets are
-    # spread over several tasks instead of one.
-    looked_up = lookup_join(targets, narrow, "uri", salt_by="seq")
+    # A resource may receive a large share of all events: adaptive execution
+    # splits the partition that holds it.
+    looked_up = targets.join(narrow, "uri", "left")
     null_ix = F.lit(None).cast("string")
     failed = (looked_up.where(~F.coalesce(F.col("found"), F.lit(False)))
               .select("seq", "ts", "hop", "uri", F.lit("upsert").alias("op"), "cause",

@@ -89,7 +89,7 @@ class IndexerRun:
     # --- resources ------------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        return rs.current_resources(self.tables.resources)
+        return rs.current_resources(self.tables.resources, *rs.PROFILED)
 
     @cached_property
     def profile(self) -> DataFrame:

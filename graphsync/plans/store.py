@@ -10,7 +10,6 @@ restart, a replayed batch or a re-run leaves the tables as one clean run would.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,40 @@ from graphsync.session import ensure_checkpoint_dir
 
 def scratch_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for a job's output under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+class SharedFolder:
+    """Small files and existence checks on whatever file system Spark writes to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, path: str) -> list[str]:
+        return [s.getPath().getName() for s in self._fs.listStatus(self._path(path))] if self.exists(path) else []
+
+    def read(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write(self, path: str, text: str) -> None:
+        """Write a new file that other readers see whole or not at all."""
+        partial = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        stream = self._fs.create(partial, True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+        if not self._fs.rename(partial, self._path(path)):
+            raise OSError(f"could not write {path}")
 
 
 class SinkStore:
@@ -31,14 +60,14 @@ class SinkStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        os.makedirs(os.path.join(root, "_commits"), exist_ok=True)
+        self.root = root.rstrip("/")
+        self.files = SharedFolder(spark, root)
 
     def _commit_path(self, version: int) -> str:
-        return os.path.join(self.root, "_commits", f"v{version:012d}.json")
+        return f"{self.root}/_commits/v{version:012d}.json"
 
     def committed(self) -> list[int]:
-        names = os.listdir(os.path.join(self.root, "_commits"))
+        names = self.files.names(f"{self.root}/_commits")
         return sorted(int(n[1:13]) for n in names if n.endswith(".json"))
 
     def last_version(self) -> int | None:
@@ -50,18 +79,19 @@ class SinkStore:
         version = self.last_version()
         if version is None:
             return {}
-        with open(self._commit_path(version), encoding="utf-8") as fh:
-            return json.load(fh)
+        return json.loads(self.files.read(self._commit_path(version)))
 
     def table_path(self, sink: str, version: int) -> str:
-        return os.path.join(self.root, sink, f"v{version:012d}")
+        return f"{self.root}/{sink}/v{version:012d}"
 
     def seed_path(self, sink: str) -> str:
-        return os.path.join(self.root, sink, "seed")
+        return f"{self.root}/{sink}/seed"
 
     def seed(self, sink: str, df: DataFrame) -> None:
         """Start ``sink`` from an existing table (the state before the first batch)."""
         df.write.mode("overwrite").parquet(self.seed_path(sink))
+        if not self.files.exists(self.seed_path(sink)):
+            raise OSError(f"the table just written to {self.seed_path(sink)} can't be found")
 
     def read(self, sink: str, empty_schema: str) -> DataFrame:
         """Newest committed version of ``sink``, else its seed, else an empty table."""
@@ -69,7 +99,7 @@ class SinkStore:
         version = state.get("tables", {}).get(sink)
         if version is not None:
             return self.spark.read.parquet(self.table_path(sink, version))
-        if os.path.isdir(self.seed_path(sink)):
+        if self.files.exists(self.seed_path(sink)):
             return self.spark.read.parquet(self.seed_path(sink))
         return self.spark.createDataFrame([], empty_schema)
 
@@ -88,7 +118,4 @@ class SinkStore:
             if seq is not None:
                 merged[sink] = max(seq, merged.get(sink, seq))
         record = {"version": version, "tables": tables, "applied": merged}
-        tmp = self._commit_path(version) + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(record, fh)
-        os.replace(tmp, self._commit_path(version))
+        self.files.write(self._commit_path(version), json.dumps(record))

@@ -88,9 +88,8 @@ class LoopState:
     otherwise have to replay.
     """
 
-    def __init__(self, every: int = 4, partitions: int | None = None):
+    def __init__(self, every: int = 4):
         self.every = every
-        self.partitions = partitions
         self.round = 0
         self.last_count = 0
         self._rounds: dict[str, int] = {}
@@ -100,8 +99,6 @@ class LoopState:
         self.round += 1
         n = self._rounds.get(name, 0) + 1
         self._rounds[name] = n
-        if self.partitions:
-            df = df.coalesce(self.partitions)
         out = cut_lineage(df) if n % self.every == 0 else df.persist()
         self.last_count = out.count()
         previous = self._held.get(name)

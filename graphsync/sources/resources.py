@@ -19,16 +19,24 @@ from graphsync.functions.uris import last_describedby
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "datatype", "lang"]
 
 
-def current_resources(resources: DataFrame) -> DataFrame:
-    """One row per uri: its latest fetch, with ``available`` for a usable body.
+PROFILED = ("status", "link_headers", "rdf_body", "available", "has_export")
+
+
+def current_resources(resources: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the latest fetch of each uri.
+
+    Besides stored columns there are ``available`` (a usable body) and
+    ``has_export``. Only what is asked for is read and shuffled: bodies and
+    exports are most of the table.
 
     ``max_by`` keeps the latest fetch in one aggregation; rows equal in uri and
     fetched_at are copies, so ties do not matter.
     """
-    latest = resources.groupBy("uri").agg(
-        F.max_by(F.struct(*[c for c in resources.columns if c != "uri"]), "fetched_at").alias("r"))
-    return latest.select("uri", "r.*").withColumn(
-        "available", (F.col("status") == 200) & F.col("rdf_body").isNotNull())
+    ok = F.col("status") == 200
+    flagged = resources.withColumns({"available": ok & F.col("rdf_body").isNotNull(),
+                                     "has_export": ok & F.col("xml_export").isNotNull()})
+    latest = flagged.groupBy("uri").agg(F.max_by(F.struct(*columns), "fetched_at").alias("r"))
+    return latest.select("uri", "r.*")
 
 
 def resolve_description(current: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def resource_profile(current: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY)
     found (available and parsed), triples (the parsed graph; NULL when not
     found), n_triples, indexable, cascades (a binary outside the system area),
     parent, transform_subject, transform_key, subject_types, children,
-    has_export. The export bytes stay in ``current``; only the XML archive reads them.
+    has_export.
     """
     parsed = parse_turtle(
         current.withColumn("__body", F.when(F.col("available"), F.col("rdf_body"))),
@@ -94,7 +102,7 @@ def resource_profile(current: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY)
         F.when(found, F.array_distinct(_objects(
             triples, lambda t: (t["p"] == vocab.contains_predicate) & (t["o_kind"] == "iri"))))
         .alias("children"),
-        ((F.col("status") == 200) & F.col("xml_export").isNotNull()).alias("has_export"),
+        "has_export",
     )
     subject_types = F.when(F.col("found") & F.col("transform_subject").isNotNull(), F.array_distinct(
         _objects(triples, lambda t: (t["s"] == F.col("transform_subject"))

@@ -78,6 +78,9 @@ def decode_record(body: str | None):
             else:
                 return False, None
         fields.append((name, out))
+    # An escaped lone surrogate is legal JSON but no text that can be stored.
+    if any("\ud800" <= c <= "\udfff" for name, out in fields for text in (name, *out) for c in text):
+        return False, None
     return True, fields
 
 
