@@ -145,6 +145,24 @@ def load_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
     return mp.load_mappings(read_table(spark, base_dir, "field_mappings"))
 
 
+def mapping_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected mapping rules, and resources whose transform key selects no mapping."""
+    run = IndexerRun(spark, base_dir)
+    rules = mp.mapping_dead_letters(run.tables.field_mappings).select(
+        F.lit("bad_rule").alias("reason"), "transform_key", "node_type", "line_no", "line",
+        F.lit(None).cast("string").alias("uri"))
+    unmapped = _selected(run).where(F.col("mapping_error").isNotNull()).select(
+        F.col("mapping_error").alias("reason"), "transform_key", "uri")
+    return rules.unionByName(unmapped, allowMissingColumns=True)
+
+
+def audit_containment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Containment links that only the container or only the child states."""
+    from graphsync.plans import reindex as rp
+    run = IndexerRun(spark, base_dir)
+    return rp.one_sided_links(run.profile, run.vocab)
+
+
 # --- transform responses -----------------------------------------------------
 
 def fetch_transform_results(spark: SparkSession, base_dir: str) -> DataFrame:

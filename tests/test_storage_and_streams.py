@@ -16,6 +16,8 @@ from graphsync.plans.store import SinkStore
 from graphsync.sources.tables import SCHEMAS, read_table, table_path
 from pyspark.sql import functions as F
 
+from helpers import ROOT, node, resource, write_tables
+
 TRIPLE = "struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>"
 
 
@@ -72,3 +74,16 @@ def test_blank_subjects_survive_a_round_trip(spark, lang):
     parsed = parse_turtle(df, "body", "g").select("g", "triples", serialize(F.col("triples"), lang).alias("text"))
     again = parse_turtle(parsed.select("g", "text"), "text", "g").first()
     assert again["parse_ok"] and again["triples"] == parsed.first()["triples"]
+
+
+def test_mapping_dead_letters_and_one_sided_links(spark, table_dir):
+    program = "@prefix dc : <http://purl.org/dc/elements/1.1/> ;\n/* two\nlines */\n  path / rule ;  \nx = no:y :: xsd:string ;\n"
+    write_tables(spark, table_dir, field_mappings=[("default", "http://h/Map", program)], resources=[
+        resource(f"{ROOT}/a", node("/a", f"ldp:contains <{ROOT}/b> , <{ROOT}/gone>")),
+        resource(f"{ROOT}/b", node("/b", parent="/a", key="other")), resource(f"{ROOT}/c", node("/c", parent="/a", key=None))])
+    assert set(map(tuple, jobs.mapping_dead_letters(spark, table_dir).collect())) == {
+        ("bad_rule", "default", "http://h/Map", 4, "path / rule ;", None),
+        ("bad_rule", "default", "http://h/Map", 5, "x = no:y :: xsd:string ;", None),
+        ("no_mapping", "default", None, None, None, f"{ROOT}/a"), ("unknown_transform", "other", None, None, None, f"{ROOT}/b")}
+    assert rows(jobs.audit_containment(spark, table_dir)) == [
+        (f"{ROOT}/a", f"{ROOT}/c", False, True, True), (f"{ROOT}/a", f"{ROOT}/gone", True, True, False)]
