@@ -119,11 +119,11 @@ def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[
 
     A null, empty or blank text has no tokens and 0 in every column.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(models))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, loss = losses(batch.column(batch.num_columns - 1), shared.value)
+            tokens, loss = losses(batch.column(batch.num_columns - 1), Models(*shared.value))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(tokens), pa.array(loss[0]), pa.array(loss[1])],
                 names=[*keep, "n_tokens", "target_loss", "background_loss"])

@@ -132,12 +132,13 @@ def predict(documents: DataFrame, model: Model, text: str = "text", keep: tuple[
     A text that is null or has no letter is 'und' with score 0; so is every text
     when the model has learned no language. Repeated rows get equal results.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNDETERMINED], object)
+        held = Model(*shared.value)
+        names = np.array([*held.languages, UNDETERMINED], object)
         for batch in batches:
-            best, score = classify(batch.column(batch.num_columns - 1), shared.value)
+            best, score = classify(batch.column(batch.num_columns - 1), held)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
                 names=[*keep, "lang_pred", "score"])

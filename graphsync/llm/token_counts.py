@@ -15,7 +15,6 @@ which the first tier is chosen. The summaries decide speed, never counts.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -93,29 +92,6 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_lengths(broadcast_id: int, held) -> PieceLengths:
-    definition, frequent = held.value
-    return PieceLengths(load_tokenizer(definition), frequent)
-
-
-class _Held:
-    """A broadcast that the worker's cache tells apart by its id alone."""
-
-    def __init__(self, broadcast):
-        self.broadcast = broadcast
-
-    def __hash__(self) -> int:
-        return 0
-
-    def __eq__(self, other) -> bool:
-        return isinstance(other, _Held)
-
-    @property
-    def value(self):
-        return self.broadcast.value
-
-
 def frequent_pieces(texts: DataFrame, column: str, most: int = FREQUENT) -> list[str]:
     """Most frequent pieces by the tasks' summaries: at most ``most`` short strings."""
 
@@ -149,11 +125,14 @@ def count_tokens(texts: DataFrame, tokenizer_file: str, column: str = "text",
         definition = f.read()
     lengths = PieceLengths(load_tokenizer(definition), {})
     frequent = {x: lengths[x] for x in frequent_pieces(texts, column)}
-    shared = spark.sparkContext.broadcast((definition, frequent))
-    own_id = id(shared)
+    shared = spark.sparkContext.broadcast({"definition": definition, "frequent": frequent})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _worker_lengths(own_id, _Held(shared))
+        # A worker keeps its copy of a broadcast from task to task, and with it this cache.
+        held = shared.value
+        if "lengths" not in held:
+            held["lengths"] = PieceLengths(load_tokenizer(held["definition"]), held["frequent"])
+        known = held["lengths"]
         for batch in batches:
             text = batch.column(batch.num_columns - 1)
             n = pa.array((known.count(x.as_py() or "") for x in text), pa.int64(), size=len(text))
