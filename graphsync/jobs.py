@@ -24,6 +24,8 @@ from graphsync.operators import search as se
 from graphsync.operators import triples as tx
 from graphsync.operators.routing import sink_rejects
 from graphsync.plans.run import IndexerRun
+from graphsync.plans.store import SinkStore, scratch_root
+from graphsync.session import cut_lineage
 from graphsync.sources import resources as rs
 from graphsync.sources import transforms as tr
 from graphsync.sources.tables import read_table, table_path
@@ -275,6 +277,11 @@ def search_phrase(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.search_phrase(read_table(spark, base_dir, "search_index"), "title", "quoted part")
 
 
+def _store(spark: SparkSession, root: str | None, label: str) -> SinkStore:
+    """The sink store at ``root``, by default a new folder beside the checkpoints."""
+    return SinkStore(spark, root or scratch_root(spark, label))
+
+
 def _record_of(run: IndexerRun) -> DataFrame:
     """(uri, fields) of the accepted record of each keyed resource."""
     records = run.decoded.where("ok").select(F.col("subject").alias("transform_subject"),
@@ -284,20 +291,48 @@ def _record_of(run: IndexerRun) -> DataFrame:
             .join(records, ["transform_subject", "transform_key"]).select("uri", "fields"))
 
 
-def export_search_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Add and delete-by-id commands for an external search server."""
-    from graphsync.operators.exports import search_commands
+def export_search_updates(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Add and delete-by-id commands for an external search server.
+
+    They are also written under ``folder`` as JSON lines with one commit.
+    """
+    from graphsync.operators.exports import search_commands, write_search_updates
     run = IndexerRun(spark, base_dir)
-    return search_commands(_search_latest(run), _record_of(run))
+    commands = cut_lineage(search_commands(_search_latest(run), _record_of(run)))
+    write_search_updates(commands, folder or scratch_root(spark, "search-updates"))
+    return commands
 
 
-def export_bulk_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bulk index and delete actions for a document-store sink."""
-    from graphsync.operators.exports import bulk_actions
+def export_bulk_index(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Bulk index and delete actions for a document-store sink, also written under ``folder``."""
+    from graphsync.operators.exports import bulk_actions, write_bulk_index
     run = IndexerRun(spark, base_dir)
     ix = run.indexer("bulk")
     index_name = (ix.index_name if ix and ix.index_name else "index/record")
-    return bulk_actions(_search_latest(run, "bulk"), _record_of(run), index_name)
+    actions = cut_lineage(bulk_actions(_search_latest(run, "bulk"), _record_of(run), index_name))
+    write_bulk_index(actions, index_name, folder or scratch_root(spark, "bulk-index"))
+    return actions
+
+
+def reconcile_search_index(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Documents to add, replace or delete so that the search index matches the repository.
+
+    The repaired index becomes a new version of the store's table.
+    """
+    from graphsync.plans import repair
+    run = IndexerRun(spark, base_dir)
+    repairs = cut_lineage(repair.search_repairs(run))
+    _store(spark, store_root, "search-repair").publish("search", repair.repaired_search_index(run, repairs))
+    return repairs
+
+
+def compare_field_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that differ between stored transform responses and the mapping rules."""
+    from graphsync.plans import repair
+    run = IndexerRun(spark, base_dir)
+    selected = _selected(run)
+    mapped = mp.project_named_fields(selected, run.tables.field_mappings)
+    return repair.field_differences(_record_of(run), mapped, selected.where("node_type is not null").select("uri"))
 
 
 # --- file sinks ------------------------------------------------------------------
@@ -342,22 +377,47 @@ def serialize_graphs(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def archive_rdf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final RDF archive: one file per (indexer, path)."""
-    from graphsync.operators.archive import rdf_archive
-    return rdf_archive(IndexerRun(spark, base_dir))
+def archive_rdf(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Final RDF archive: one file per (indexer, path), written as ``folder/indexer/path``."""
+    from graphsync.operators.archive import export_tree, rdf_archive
+    files = cut_lineage(rdf_archive(IndexerRun(spark, base_dir)))
+    export_tree(files.withColumn("path", F.concat_ws("/", "indexer", "path")),
+                folder or scratch_root(spark, "rdf-archive"))
+    return files
+
+
+def archive_xml(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Final XML archive: one file per path, the last write wins; written under ``folder``."""
+    from graphsync.operators.archive import export_tree, xml_archive
+    files = cut_lineage(xml_archive(IndexerRun(spark, base_dir)))
+    export_tree(files, folder or scratch_root(spark, "xml-archive"))
+    return files
+
 
+def journal_named_fields(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Journal entries: one per named-field action, the whole history kept.
+
+    With ``folder`` they are also exported as files.
+    """
+    from graphsync.operators.archive import export_tree, journal_entries, journal_files
+    entries = journal_entries(IndexerRun(spark, base_dir))
+    if folder:
+        entries = cut_lineage(entries)
+        export_tree(journal_files(entries), folder)
+    return entries
 
-def archive_xml(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final XML archive: one file per path, the last write wins."""
-    from graphsync.operators.archive import xml_archive
-    return xml_archive(IndexerRun(spark, base_dir))
 
+def restore_triples_from_archive(spark: SparkSession, base_dir: str, indexer: str = "rdf_archive",
+                                 store_root: str | None = None) -> DataFrame:
+    """Triples of all archived resources, read back from the archive's files.
 
-def journal_named_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Journal entries: one per named-field action, the whole history kept."""
-    from graphsync.operators.archive import journal_entries
-    return journal_entries(IndexerRun(spark, base_dir))
+    They become a new version of the store's triple index.
+    """
+    from graphsync.plans import repair
+    store = _store(spark, store_root, "restored")
+    triples = cut_lineage(repair.restored_triples(IndexerRun(spark, base_dir), indexer, f"{store.root}/files"))
+    store.publish("triples", triples)
+    return triples
 
 
 def record_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,16 +491,46 @@ def crawl_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.reindex_recursive(IndexerRun(spark, base_dir)).select("request_id", "uri", "depth")
 
 
-def reindex_from_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every upsert the reindex requests cause, per indexer."""
+def _reindex(run: IndexerRun, store: SinkStore, targets: DataFrame) -> DataFrame:
+    """Upsert the targets in every sink and return what was upserted where."""
     from graphsync.plans import reindex as rp
-    return rp.reindex_from_requests(IndexerRun(spark, base_dir))
+    from graphsync.plans.batch import apply_upserts
+    apply_upserts(run, store, targets)
+    return rp.upserts_of(run, targets)
 
 
-def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Search index rebuilt from empty by a recursive reindex of the repository root."""
+def reindex_from_requests(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every upsert the reindex requests cause, per indexer, applied to the store's sinks."""
     from graphsync.plans import reindex as rp
-    return rp.full_rebuild(IndexerRun(spark, base_dir), V.root)
+    from graphsync.plans.batch import seed_from_tables
+    run = IndexerRun(spark, base_dir)
+    store = _store(spark, store_root, "reindex")
+    if not store.labels():
+        seed_from_tables(store, run)
+    return _reindex(run, store, rp.targets_of(run))
+
+
+def crawl_from_change_log(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every upsert of a reindex from the parents of all removed resources.
+
+    The sinks get the change log first, then these upserts.
+    """
+    from graphsync.plans import reindex as rp
+    run = IndexerRun(spark, base_dir)
+    store = _store(spark, store_root, "crawl")
+    index_changes_batch(spark, base_dir, store.root)
+    return _reindex(run, store, rp.parents_of_removed(run)).drop("request_id")
+
+
+def full_rebuild(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Search index rebuilt from empty by a recursive reindex of the repository root.
+
+    It becomes a new version of the store's table.
+    """
+    from graphsync.plans import reindex as rp
+    rebuilt = cut_lineage(rp.full_rebuild(IndexerRun(spark, base_dir), V.root))
+    _store(spark, store_root, "rebuild").publish("search", rebuilt.withColumn("indexed_seq", F.lit(0).cast("long")))
+    return rebuilt
 
 
 def unreachable_resources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -473,9 +563,28 @@ def maintain_triple_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return _triple_run(IndexerRun(spark, base_dir)).final_index()
 
 
-def export_sparql_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SPARQL Update requests that bring an external store along, per action."""
-    return _triple_run(IndexerRun(spark, base_dir)).requests()
+def export_sparql_updates(spark: SparkSession, base_dir: str, folder: str | None = None,
+                          form: bool = False) -> DataFrame:
+    """SPARQL Update requests that bring an external store along, per action.
+
+    They are also written under ``folder`` in order, with ``form`` as form-encoded bodies.
+    """
+    from graphsync.operators.exports import write_sparql_updates
+    requests = cut_lineage(_triple_run(IndexerRun(spark, base_dir)).requests())
+    write_sparql_updates(requests, folder or scratch_root(spark, "sparql-updates"), form)
+    return requests
+
+
+def reconcile_triple_index(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Triples to insert or delete so that the triple index matches the repository.
+
+    The repaired index becomes a new version of the store's table.
+    """
+    from graphsync.plans import repair
+    run = IndexerRun(spark, base_dir)
+    repairs = cut_lineage(repair.triple_repairs(run))
+    _store(spark, store_root, "triple-repair").publish("triples", repair.repaired_triple_index(run, repairs))
+    return repairs
 
 
 # --- whole indexer: batch and stream ---------------------------------------------
@@ -495,9 +604,8 @@ def index_changes_batch(spark: SparkSession, base_dir: str, store_root: str | No
     result is the per-indexer count of all actions and rejects so far.
     """
     from graphsync.plans.batch import apply_messages, read_summary, seed_from_tables
-    from graphsync.plans.store import SinkStore, scratch_root
     run = IndexerRun(spark, base_dir)
-    store = SinkStore(spark, store_root or scratch_root(spark, "index-batch"))
+    store = _store(spark, store_root, "index-batch")
     last = store.last_version()
     if last is None:
         seed_from_tables(store, run)
@@ -508,7 +616,6 @@ def index_changes_batch(spark: SparkSession, base_dir: str, store_root: str | No
 def _stream(spark: SparkSession, base_dir: str, only: list[str] | None = None,
             custom=()):
     from graphsync.plans.batch import seed_from_tables
-    from graphsync.plans.store import SinkStore, scratch_root
     from graphsync.streaming.stream import run_to_end
     run = _restricted(spark, base_dir, only)
     root = scratch_root(spark, "index-stream")
@@ -554,19 +661,20 @@ def resume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions delivered to a registered sink ('custom', content kind RDF)."""
     from graphsync.plans.batch import CustomSink, apply_messages, seed_from_tables
-    from graphsync.plans.store import SinkStore, scratch_root
     root = scratch_root(spark, "custom-sink")
     delivered_dir = root + "/delivered"
 
-    def deliver(actions: DataFrame, batch_id: int) -> None:
-        actions.select("seq", "hop", "uri", "op", "triples").write.mode("overwrite").parquet(
-            f"{delivered_dir}/batch={batch_id}")
+    def deliver(actions: DataFrame, label: str) -> None:
+        # A removal hands over no graph, so it counts no triples.
+        count = F.when(F.col("op") == "upsert", F.size("content"))
+        actions.select("seq", "hop", "uri", "op", F.coalesce(count, F.lit(0)).cast("long").alias("triples")).write.mode(
+            "overwrite").parquet(f"{delivered_dir}/{label}")
 
     run = IndexerRun(spark, base_dir)
     store = SinkStore(spark, root + "/sinks")
     seed_from_tables(store, run)
     apply_messages(run, store, run.messages, 0, (CustomSink("custom", "RDF", deliver),))
-    return spark.read.parquet(delivered_dir).select("seq", "hop", "uri", "op", "triples")
+    return spark.read.parquet(f"{delivered_dir}/{store.labels()[-1]}")
 
 
 def index_consistency(spark: SparkSession, base_dir: str) -> DataFrame:

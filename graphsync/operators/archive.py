@@ -8,8 +8,13 @@ truth and a replayed batch simply rewrites it.
 
 from __future__ import annotations
 
-import os
+import sys
+from collections.abc import Iterator
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,9 @@ from graphsync.functions.rdf_text import serialize
 from graphsync.sources.resources import current_resources
 from graphsync.sources.transforms import format_record
 
+# Ship this module's code with the job, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _latest_by_path(latest: DataFrame, extension: str) -> DataFrame:
     """Keep, per (indexer, path), the action with the greatest order key.
@@ -97,22 +105,47 @@ def journal_entries(run, indexer: str = "journal") -> DataFrame:
                     .otherwise(F.lit("")).alias("content")))
 
 
-def export_tree(files: DataFrame, root: str, content_col: str = "content") -> None:
-    """Write each row's content to ``root/<path>``, one file per path.
+def export_tree(files: DataFrame, root: str) -> None:
+    """Write each row's ``content`` to ``root/<path>``, one file per path.
 
-    Runs on the executors (``foreachPartition``); each file is written to a
-    temporary name and renamed, so a retried task never leaves a torn file.
-    ``root`` must be a filesystem every executor sees.
+    The executors write the files, on any file system that ``root`` names and
+    every executor sees. A file gets its name once it is whole, so a task that is
+    run again leaves no torn file.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = FileSystem.from_uri(root)
+        n = 0
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                target = f"{base}/{path.as_py()}"
+                partial = f"{target.rpartition('/')[0]}/.{uuid4().hex}"
+                fs.create_dir(target.rpartition("/")[0], recursive=True)
+                with fs.open_output_stream(partial) as out:
+                    out.write(content.as_py() or b"")
+                fs.move(partial, target)
+            n += len(batch)
+        yield pa.RecordBatch.from_pydict({"n": [n]})
+
+    written = files.select("path", F.col("content").cast("binary").alias("content")).mapInArrow(write, "n long")
+    written.agg(F.sum("n")).collect()
+
+
+def read_tree(paths: DataFrame, root: str) -> DataFrame:
+    """path and text of the files ``root/<path>``.
+
+    Files are opened by name: Spark's own readers skip names that begin with '_' or '.'.
     """
-    def write_partition(rows):
-        for row in rows:
-            target = os.path.join(root, row["path"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            tmp = target + ".part"
-            data = row[content_col]
-            mode = "wb" if isinstance(data, (bytes, bytearray)) else "w"
-            with open(tmp, mode, **({} if mode == "wb" else {"encoding": "utf-8"})) as fh:
-                fh.write(data if data is not None else ("" if mode == "w" else b""))
-            os.replace(tmp, target)
-
-    files.select("path", content_col).foreachPartition(write_partition)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = FileSystem.from_uri(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with fs.open_input_stream(f"{base}/{path}") as file:
+                    yield pa.RecordBatch.from_pydict({"path": [path], "text": [file.read().decode("utf-8")]})
+
+    return paths.select("path").mapInArrow(read, "path string, text string")
+
+
+def journal_files(entries: DataFrame) -> DataFrame:
+    """Path and content of the journal as files; of entries with one name the last counts."""
+    last = F.max_by("content", F.struct(F.col("seq"), -F.col("hop")))
+    return entries.groupBy(F.col("name").alias("path")).agg(last.alias("content"))

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphsync.files import SharedFolder
 from graphsync.session import ensure_checkpoint_dir
 
 
@@ -22,100 +23,80 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-class SharedFolder:
-    """Small files and existence checks on whatever file system Spark writes to."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
-    def names(self, path: str) -> list[str]:
-        return [s.getPath().getName() for s in self._fs.listStatus(self._path(path))] if self.exists(path) else []
-
-    def read(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
-
-    def write(self, path: str, text: str) -> None:
-        """Write a new file that other readers see whole or not at all."""
-        partial = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(partial, True)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        if not self._fs.rename(partial, self._path(path)):
-            raise OSError(f"could not write {path}")
-
-
 class SinkStore:
-    """Sink tables under ``root``: ``root/<sink>/v<batch>`` plus ``root/_commits``."""
+    """Sink tables under ``root``: ``root/<sink>/<label>`` plus ``root/_commits``.
+
+    A batch's label is its number; a change made between two batches (a repair or
+    a reindex) takes a revision of the newest label, so batch numbers stay those
+    of the stream. Labels sort in the order of their commits.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = SharedFolder(spark, root)
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/v{version:012d}.json"
+    @staticmethod
+    def label(version: int) -> str:
+        return f"v{version:012d}"
 
-    def committed(self) -> list[int]:
+    def labels(self) -> list[str]:
+        """Labels of all commits, oldest first."""
         names = self.files.names(f"{self.root}/_commits")
-        return sorted(int(n[1:13]) for n in names if n.endswith(".json"))
+        return sorted(n.removesuffix(".json") for n in names if n.endswith(".json"))
+
+    def next_revision(self) -> str:
+        """Label of a change that comes after the newest commit and before the next batch."""
+        newest = (self.labels() or ["seed"])[-1]
+        base, _, revision = newest.partition("-r")
+        return f"{base}-r{int(revision or 0) + 1:06d}"
+
+    def committed(self) -> list[int]:
+        """Numbers of the committed batches."""
+        return [int(name[1:]) for name in self.labels() if name[1:].isdigit()]
 
     def last_version(self) -> int | None:
         versions = self.committed()
         return versions[-1] if versions else None
 
     def state(self) -> dict:
-        """Commit record of the newest version: highest seq applied per sink, etc."""
-        version = self.last_version()
-        if version is None:
-            return {}
-        return json.loads(self.files.read(self._commit_path(version)))
+        """Newest commit record: the label of each table and the highest seq applied per sink."""
+        labels = self.labels()
+        return json.loads(self.files.read(f"{self.root}/_commits/{labels[-1]}.json")) if labels else {}
 
-    def table_path(self, sink: str, version: int) -> str:
-        return f"{self.root}/{sink}/v{version:012d}"
-
-    def seed_path(self, sink: str) -> str:
-        return f"{self.root}/{sink}/seed"
+    def table_path(self, sink: str, label: str) -> str:
+        return f"{self.root}/{sink}/{label}"
 
     def seed(self, sink: str, df: DataFrame) -> None:
         """Start ``sink`` from an existing table (the state before the first batch)."""
-        df.write.mode("overwrite").parquet(self.seed_path(sink))
-        if not self.files.exists(self.seed_path(sink)):
-            raise OSError(f"the table just written to {self.seed_path(sink)} can't be found")
+        path = self.table_path(sink, "seed")
+        df.write.mode("overwrite").parquet(path)
+        if not self.files.exists(path):
+            raise OSError(f"the table just written to {path} can't be found")
 
     def read(self, sink: str, empty_schema: str) -> DataFrame:
         """Newest committed version of ``sink``, else its seed, else an empty table."""
-        state = self.state()
-        version = state.get("tables", {}).get(sink)
-        if version is not None:
-            return self.spark.read.parquet(self.table_path(sink, version))
-        if self.files.exists(self.seed_path(sink)):
-            return self.spark.read.parquet(self.seed_path(sink))
+        path = self.table_path(sink, self.state().get("tables", {}).get(sink, "seed"))
+        if self.files.exists(path):
+            return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], empty_schema)
 
-    def write(self, sink: str, df: DataFrame, version: int) -> None:
+    def write(self, sink: str, df: DataFrame, label: str) -> None:
         """Write one sink's new version (overwriting a torn earlier attempt)."""
-        df.write.mode("overwrite").parquet(self.table_path(sink, version))
+        df.write.mode("overwrite").parquet(self.table_path(sink, label))
 
-    def commit(self, version: int, written: list[str], applied: dict) -> None:
-        """Record ``version`` as complete: the sinks it wrote and the seqs applied."""
+    def commit(self, label: str, written: list[str], applied: dict) -> None:
+        """Record ``label`` as complete: the sinks it wrote and the seqs applied."""
         previous = self.state()
-        tables = dict(previous.get("tables", {}))
-        for sink in written:
-            tables[sink] = version
+        tables = previous.get("tables", {}) | dict.fromkeys(written, label)
         merged = dict(previous.get("applied", {}))
         for sink, seq in applied.items():
             if seq is not None:
                 merged[sink] = max(seq, merged.get(sink, seq))
-        record = {"version": version, "tables": tables, "applied": merged}
-        self.files.write(self._commit_path(version), json.dumps(record))
+        self.files.write(f"{self.root}/_commits/{label}.json", json.dumps({"tables": tables, "applied": merged}))
+
+    def publish(self, sink: str, df: DataFrame) -> None:
+        """Put a new version of one sink's table in place between batches."""
+        label = self.next_revision()
+        self.write(sink, df, label)
+        self.commit(label, [sink], {})
