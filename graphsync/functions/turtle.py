@@ -15,9 +15,9 @@ the body size and runs in the JVM; no row leaves Spark.
 Supported: @prefix directives, IRIs (relative ones resolved against
 the graph URI, so '<>' is the graph), prefixed names, 'a', short string
 literals in either quote with language tags or datatypes, numbers, booleans,
-blank-node labels and comments. Anything else (collections, '[ ]' property
-lists, long strings, \\U escapes, @base) makes the body unparsable: it then yields no
-triples and ``ok`` is false, so the caller can dead-letter it.
+blank-node labels and comments. ``read_graphs`` hands bodies that hold anything
+else (collections, '[ ]' property lists, long strings, \\U escapes, @base) to a
+reader in Python; what that rejects too isn't Turtle.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.config import RDF_TYPE, XSD
+from graphsync.functions.turtle_rest import read_rest
 
 _IRI = r'<[^<>"{}|^`\\\x00-\x20]*>'
 _PN_CHARS = r"A-Za-z0-9_\-\p{L}\p{N}"
@@ -43,6 +44,9 @@ _OTHER = r"@[A-Za-z]+|[A-Za-z]+|[.;,\[\]()]"
 # One token: the alternatives are tried left to right at each position.
 TOKEN_PATTERN = "|".join([_IRI, _LITERAL, _BNODE, _NUMBER, _PNAME, _COMMENT, _OTHER])
 
+# A relative IRI with '.' or '..' segments, which this reader doesn't resolve.
+_DOTTED = r"<(?![A-Za-z][A-Za-z0-9+.\-]*:)(?:[^<>\s]*/)?\.\.?(?:/[^<>\s]*)?>"
+
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]*\.[0-9]+$"
 _DOUBLE = r"^[+-]?(?:[0-9]+\.[0-9]*|\.?[0-9]+|[0-9]*\.[0-9]+)[eE][+-]?[0-9]+$"
@@ -216,6 +220,7 @@ def parse_turtle(df: DataFrame, body_col: str, base_col: str,
     ok = F.expr(
         "`__lex_ok` AND `__end_ok` AND forall(`__stmts`, x -> x.valid AND x.kind != 'bad') "
         "AND NOT exists(`__stmts`, x -> x.kind = 'base') "
+        f"AND NOT {body} RLIKE {_q(_DOTTED)} "
         "AND forall(`__resolved`, r -> r.subj.s IS NOT NULL AND r.p IS NOT NULL "
         "AND r.obj.o IS NOT NULL AND r.obj.datatype IS NOT NULL)")
     triples = F.expr(
@@ -230,3 +235,12 @@ def parse_turtle(df: DataFrame, body_col: str, base_col: str,
     return out.drop("__toks", "__lex_ok", "__parts", "__end_ok", "__stmts", "__prefixes",
                     "__resolved")
 
+
+def read_graphs(df: DataFrame, body_col: str, base_col: str) -> DataFrame:
+    """``parse_turtle``, and the whole of Turtle for the bodies it rejects."""
+    first = parse_turtle(df, body_col, base_col)
+    left = F.when(~F.col("parse_ok"), F.col(body_col))
+    second = first.withColumn("__rest", read_rest(left, F.col(base_col)))
+    return second.withColumns({
+        "triples": F.coalesce("__rest", "triples"),
+        "parse_ok": F.col("parse_ok") | F.col("__rest").isNotNull()}).drop("__rest")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.config import DEFAULT_VOCABULARY, Vocabulary
-from graphsync.functions.turtle import parse_turtle
+from graphsync.functions.turtle import read_graphs
 from graphsync.functions.uris import last_describedby
 
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "datatype", "lang"]
@@ -64,7 +64,7 @@ def resource_profile(current: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY)
     parent, transform_subject, transform_key, subject_types, children,
     has_export.
     """
-    parsed = parse_turtle(
+    parsed = read_graphs(
         current.withColumn("__body", F.when(F.col("available"), F.col("rdf_body"))),
         "__body", "uri")
     uri = F.col("uri")
