@@ -11,6 +11,9 @@
    the members that aren't in its group yet, then leaves the bucket. Leaders come
    from a bucket's oldest group first, so most strays join it after a few
    comparisons, and their number grows by round until no bucket holds two groups.
+5. From the second round on, a pair is compared only if its parity maps allow a
+   link. Two sets differ in at least as many shingles as their maps differ in
+   bits, so this rules out most pairs below the limit and never a link.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from graphsync.llm.shared import written
 BANDS, ROWS = 32, 5
 COORDINATES = BANDS * ROWS
 _LEADERS_GROW = 16
+PARITY_WORDS = 8
 
 
 def shingle_sets(group: Group, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +74,15 @@ def sketch(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
     return out.reshape(rows, COORDINATES)
 
 
+def parity_maps(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    """``PARITY_WORDS`` 64-bit words for each row's set: bit b is set if bin b holds an odd number of shingles."""
+    bits = 64 * PARITY_WORDS
+    with np.errstate(over="ignore"):
+        place = (mix(value) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(row * bits + place, minlength=rows * bits) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(rows, bits), axis=1).view(np.int64)
+
+
 def _signatures(texts: pa.Array, size: int) -> list[pa.Array]:
     n = len(texts)
     count, first, second = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
@@ -108,7 +121,7 @@ def signatures(documents: DataFrame, text: str, key: str, shingle_words: int) ->
 
 
 def full_sets(documents: DataFrame, ids: DataFrame, text: str, key: str, shingle_words: int) -> DataFrame:
-    """id and all shingle hashes of the documents named in ``ids``."""
+    """id, number, parity map and hashes of all shingles of the documents named in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,12 +129,15 @@ def full_sets(documents: DataFrame, ids: DataFrame, text: str, key: str, shingle
                 rows = len(group.bounds) - 1
                 row, value = shingle_sets(group, shingle_words)
                 cuts = pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32))
+                size = np.bincount(row, minlength=rows)
+                parity = pa.FixedSizeListArray.from_arrays(pa.array(parity_maps(row, value, rows).ravel()), PARITY_WORDS)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(group.first, rows), pa.ListArray.from_arrays(cuts, value.view(np.int64))],
-                    names=["id", "shingles"])
+                    [batch.column(0).slice(group.first, rows), pa.array(size), parity.cast(pa.list_(pa.int64())),
+                     pa.ListArray.from_arrays(cuts, value.view(np.int64))],
+                    names=["id", "size", "parity", "shingles"])
 
     wanted = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return (wanted.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
+    return (wanted.join(ids, "id", "left_semi").mapInArrow(sets, "id long, size long, parity array<long>, shingles array<long>")
             .dropDuplicates(["id"]))
 
 
@@ -150,6 +166,8 @@ def components(links: DataFrame) -> DataFrame:
 def link_groups(classes: DataFrame, sets_of, similarity: float) -> DataFrame:
     """(id, component) of the class representatives that are linked with others."""
     percent = round(100 * similarity)
+    apart = " + ".join(f"bit_count(parity[{k}] ^ leader_parity[{k}])" for k in range(PARITY_WORDS))
+    may_link = f"{100 + percent} * ({apart}) <= {100 - percent} * (size + leader_size)"
     buckets = classes.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = written(buckets.join(shared, "bucket"), "buckets")
@@ -166,15 +184,16 @@ def link_groups(classes: DataFrame, sets_of, similarity: float) -> DataFrame:
             marked = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
             mixed = (marked.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                      .where("x < y").select("bucket"))
-            marked = written(marked.join(mixed, "bucket"), "open-buckets")
+            marked = written(marked.join(mixed, "bucket").join(sets.select("id", "size", "parity"), "id"), "open-buckets")
             if marked.isEmpty():
                 return groups
             rank = F.row_number().over(Window.partitionBy("bucket").orderBy("component", F.xxhash64("id"), "id"))
             leading = (marked.withColumn("rank", rank).where(F.col("rank") <= leaders)
-                       .selectExpr("bucket", "id as leader", "component as group"))
+                       .selectExpr("bucket", "id as leader", "component as group", "size as leader_size",
+                                   "parity as leader_parity"))
         leading = written(leading, "leaders")
-        pairs = (marked.join(leading, "bucket").where("id != leader and component != group")
-                 .selectExpr("least(id, leader) as a", "greatest(id, leader) as b").distinct())
+        near = marked.join(leading, "bucket").where("id != leader and component != group")
+        pairs = ((near if groups is None else near.where(may_link)).selectExpr("least(id, leader) as a", "greatest(id, leader) as b").distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "pairs")
