@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_parity_maps_differ_in_no_more_bits_than_their_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 40, 400, 400, 3000)]
+    maps = near_dedup.parity_maps(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets), len(sets))
+    for a, x in zip(sets, maps):
+        for b, y in zip(sets, maps):
+            assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_url_rules(spark):
     expected = {
         "http://a.example.net/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
