@@ -2,9 +2,11 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, and what they stood for is kept as slots. Windows of template
-words are joined by hash with those of the benchmark. The windows of one copy of
-an item lie at one distance from it; within a copy, the slots must be consistent:
-wherever the item repeats a value, the document repeats one too.
+words are joined by hash with those of the benchmark. An unedited copy of an item
+lies at one distance from it; inserted or dropped words part it into stretches at
+neighbouring distances, which are added up. Within a copy, the slots must be
+consistent: wherever the item repeats a value, the document repeats one too.
+A long enough run of the item's own words tells an excerpt of any item.
 
 Names are capitalised ASCII words inside a sentence.
 """
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphsync.llm.hashing import FOLDED_ITEMS, Group, windows, word_groups
@@ -24,6 +26,10 @@ from graphsync.llm.shared import written
 WINDOW = 8
 #: Items with fewer words than this are too short to tell from chance.
 SHORTEST = 5
+#: Stretches of one copy are shifted against the next by at most so many words.
+NEAR = 16
+#: So many unchanged words in a row are a copy, however long the item is.
+VERBATIM = 13
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "cl", "l", "s", "sec", "seconds", "min", "minutes", "h",
          "hours", "days", "weeks", "months", "years", "inch", "inches", "feet", "ft", "miles", "pounds", "lb", "oz",
          "dollars", "euros", "cents", "percent", "degrees")
@@ -83,8 +89,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     """One row per document and benchmark item found in it: key, item, share, changed.
 
     ``share`` is the part of the item's windows that one copy in the document
-    holds, at least ``least_share``; ``changed`` tells whether slot values differ
-    from the item's. Null and empty texts match nothing, nor do items of fewer
+    holds: at least ``least_share``, or less for an excerpt of ``VERBATIM`` or more
+    unchanged words. ``changed`` tells whether slot values differ from the item's. Null and empty texts match nothing, nor do items of fewer
     than ``SHORTEST`` words. Rows that repeat an id count as one document.
     """
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +116,34 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
              .where("id is not null").mapInArrow(of_documents, _SCHEMA))
     known = items.selectExpr("id as item", "window", "place as item_place", "slots as item_slots")
     total = items.groupBy("id").agg(F.count("*").alias("n_windows")).withColumnRenamed("id", "item")
-    copies = (found.join(known, "window")
-              .groupBy("id", "item", F.expr("place - item_place").alias("distance"))
-              .agg(F.countDistinct("item_place").alias("n"),
-                   F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
-    consistent = "size(pairs) = size(array_distinct(transform(pairs, p -> p.item_slots)))"
-    return (copies.where(consistent).join(total, "item")
-            .select("id", "item", (F.col("n") / F.col("n_windows")).alias("share"),
-                    F.expr("exists(pairs, p -> p.item_slots != p.slots)").alias("changed"))
-            .where(F.col("share") >= least_share)
+    stretches = (found.join(known, "window")
+                 .groupBy("id", "item", F.expr("place - item_place").alias("distance"))
+                 .agg(F.collect_set("item_place").alias("places"),
+                      F.sort_array(F.collect_set(F.expr("if(item_slots = slots, item_place, null)"))).alias("same"),
+                      F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
+    consistent = "size({0}) = size(array_distinct(transform({0}, p -> p.item_slots)))"
+    run = VERBATIM - WINDOW
+    by_distance = Window.partitionBy("id", "item").orderBy("distance")
+    copies = (stretches
+              .withColumn("verbatim", F.expr(f"exists(transform(same, (p, i) -> get(same, i + {run}) <=> p + {run}), x -> x)"))
+              .where(f"verbatim or {consistent.format('pairs')}")
+              # Of a stretch with inconsistent slots, only the unchanged words count.
+              .withColumn("whole", F.expr(consistent.format("pairs")))
+              .withColumn("places", F.expr("if(whole, places, same)"))
+              .withColumn("pairs", F.expr("if(whole, pairs, filter(pairs, p -> p.item_slots = p.slots))"))
+              .withColumn("far", F.coalesce(F.col("distance") - F.lag("distance").over(by_distance) > NEAR, F.lit(False)))
+              .withColumn("copy", F.sum(F.col("far").cast("int")).over(by_distance))
+              .groupBy("id", "item", "copy")
+              .agg(F.max("verbatim").alias("verbatim"), F.sort_array(F.collect_list(F.expr(
+                  "struct(-size(places) as n, exists(pairs, p -> p.item_slots != p.slots) as changed, distance, places, pairs)")))
+                  .alias("parts")))
+    # From the longest stretch on, each that agrees with those before it adds its windows.
+    merged = F.expr(f"""aggregate(slice(parts, 2, size(parts)), struct(parts[0].places as places, parts[0].pairs as pairs),
+        (a, b) -> if({consistent.format("array_union(a.pairs, b.pairs)")},
+                     struct(array_union(a.places, b.places) as places, array_union(a.pairs, b.pairs) as pairs), a))""")
+    return (copies.withColumn("merged", merged).join(total, "item")
+            .select("id", "item", "verbatim", (F.size("merged.places") / F.col("n_windows")).alias("share"),
+                    F.expr("exists(merged.pairs, p -> p.item_slots != p.slots)").alias("changed"))
+            .where(F.col("verbatim") | (F.col("share") >= least_share))
             .groupBy(F.col("id").alias(key), F.col("item").alias(item))
             .agg(F.max("share").alias("share"), F.min("changed").alias("changed")))

@@ -150,6 +150,21 @@ def test_contamination_with_changed_numbers_and_names(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(1, 7, False), (2, 7, True)}
 
 
+def leaks(spark, items, texts):
+    """Pairs (place of the text, place of the item) that are found."""
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_contamination(documents(spark, list(enumerate(texts))), bench).collect()
+    return {(r["doc_id"], r["item_id"]) for r in found}
+
+
+def test_contamination_by_excerpts_and_edited_copies(spark):
+    item = [f"word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(60)]
+    excerpt, too_short = item[20:33], item[20:32]
+    edited = [x for k in range(0, 60, 12) for x in (*item[k:k + 12], "inserted")]
+    texts = [" ".join(["before", *w, "after"]) for w in (excerpt, edited, too_short)]
+    assert leaks(spark, [" ".join(item)], texts) == {(0, 0), (1, 0)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     stock = {"aa": "kala mano piru sete", "bb": "strz krch vlk prst"}  # invented languages
