@@ -7,6 +7,8 @@ lies at one distance from it; inserted or dropped words part it into stretches a
 neighbouring distances, which are added up. Within a copy, the slots must be
 consistent: wherever the item repeats a value, the document repeats one too.
 A long enough run of the item's own words tells an excerpt of any item.
+Windows that are mostly placeholders would match by chance, so these are joined on
+their original words.
 
 Names are capitalised ASCII words inside a sentence.
 """
@@ -35,7 +37,7 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "cl", "l", "s", "sec
          "dollars", "euros", "cents", "percent", "degrees")
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 _FILTER_BITS = 23
-_SCHEMA = "id long, window long, place int, slots array<long>"
+_SCHEMA = "id long, window long, place int, open boolean, slots array<long>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -68,20 +70,23 @@ def _windows(texts: pa.Array, ids: pa.Array, sizes: list[int], whole: bool, want
         row, length = group.rows(), np.diff(group.bounds)
         slot = group.words <= _UNIT
         plain = np.append(0, np.cumsum(~slot))
+        exact = group._replace(words=original)
         for size in sizes:
             value, at = windows(group, size)
-            # A window that is mostly placeholders says nothing.
-            use = plain[at + size] - plain[at] > size // 2
+            is_open = plain[at + size] - plain[at] > size // 2
+            value = np.where(is_open, value, windows(exact, size)[0])
+            use = np.ones(len(at), bool)
             if whole and size < WINDOW:
                 use &= length[row[at]] == size
             if wanted is not None:
                 use &= wanted[(value >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
-            value, at = value[use], at[use]
-            slots = [original[i:i + size][slot[i:i + size]].view(np.int64) for i in at]
+            value, at, is_open = value[use], at[use], is_open[use]
+            slots = [original[i:i + size][slot[i:i + size] & o].view(np.int64) for i, o in zip(at, is_open)]
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(group.first + row[at])), pa.array(value.view(np.int64)),
-                 pa.array((at - group.bounds[row[at]]).astype(np.int32)), pa.array(slots, pa.list_(pa.int64()))],
-                names=["id", "window", "place", "slots"])
+                 pa.array((at - group.bounds[row[at]]).astype(np.int32)), pa.array(is_open),
+                 pa.array(slots, pa.list_(pa.int64()))],
+                names=["id", "window", "place", "open", "slots"])
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
@@ -90,8 +95,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
 
     ``share`` is the part of the item's windows that one copy in the document
     holds: at least ``least_share``, or less for an excerpt of ``VERBATIM`` or more
-    unchanged words. ``changed`` tells whether slot values differ from the item's. Null and empty texts match nothing, nor do items of fewer
-    than ``SHORTEST`` words. Rows that repeat an id count as one document.
+    unchanged words. ``changed`` tells whether slot values differ from the item's.
+    Null and empty texts match nothing, nor do items of fewer than ``SHORTEST``
+    words. Rows that repeat an id count as one document.
     """
     def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +121,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     found = (documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
              .where("id is not null").mapInArrow(of_documents, _SCHEMA))
     known = items.selectExpr("id as item", "window", "place as item_place", "slots as item_slots")
-    total = items.groupBy("id").agg(F.count("*").alias("n_windows")).withColumnRenamed("id", "item")
+    total = items.groupBy(F.col("id").alias("item")).agg(
+        F.countDistinct("place").alias("n_windows"), F.collect_set(F.expr("if(open, place, null)")).alias("open"))
     stretches = (found.join(known, "window")
                  .groupBy("id", "item", F.expr("place - item_place").alias("distance"))
                  .agg(F.collect_set("item_place").alias("places"),
@@ -141,8 +148,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     merged = F.expr(f"""aggregate(slice(parts, 2, size(parts)), struct(parts[0].places as places, parts[0].pairs as pairs),
         (a, b) -> if({consistent.format("array_union(a.pairs, b.pairs)")},
                      struct(array_union(a.places, b.places) as places, array_union(a.pairs, b.pairs) as pairs), a))""")
+    # Windows without placeholders to speak of can match in changed copies too; they count by themselves as well.
+    share = F.greatest(F.size("merged.places") / F.col("n_windows"),
+                       F.expr("coalesce(try_divide(size(array_intersect(merged.places, open)), size(open)), 0.0)"))
     return (copies.withColumn("merged", merged).join(total, "item")
-            .select("id", "item", "verbatim", (F.size("merged.places") / F.col("n_windows")).alias("share"),
+            .select("id", "item", "verbatim", share.alias("share"),
                     F.expr("exists(merged.pairs, p -> p.item_slots != p.slots)").alias("changed"))
             .where(F.col("verbatim") | (F.col("share") >= least_share))
             .groupBy(F.col("id").alias(key), F.col("item").alias(item))

@@ -165,6 +165,12 @@ def test_contamination_by_excerpts_and_edited_copies(spark):
     assert leaks(spark, [" ".join(item)], texts) == {(0, 0), (1, 0)}
 
 
+def test_contamination_by_items_of_numbers_and_names(spark):
+    items = ["Compute 12 + 7 * 3 - 15 / 5 + 40.", "Sort 17, 3, 29, 8, 12, 5 and 41 in order.", "Greet Ann Bob Cleo Dan Eve Finn Gus Hal Ida now"]
+    changed = ["Compute 13 + 8 * 4 - 16 / 6 + 41.", "Sort 18, 4, 30, 9, 13, 6 and 42 in order."]
+    assert leaks(spark, items, [f"So. {x} Well." for x in items] + changed) == {(k, k) for k in range(3)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     stock = {"aa": "kala mano piru sete", "bb": "strz krch vlk prst"}  # invented languages
