@@ -7,10 +7,12 @@ lies at one distance from it; inserted or dropped words part it into stretches a
 neighbouring distances, which are added up. Within a copy, the slots must be
 consistent: wherever the item repeats a value, the document repeats one too.
 A long enough run of the item's own words tells an excerpt of any item.
-Windows that are mostly placeholders would match by chance, so these are joined on
-their original words.
+Windows that are mostly placeholders would match by chance; they count only with
+fewer of them.
 
-Names are capitalised ASCII words inside a sentence.
+Names are capitalised ASCII words inside a sentence. Another letter case hides or
+feigns them, so each window is also joined with its names, and with all its words,
+in lower case instead of placeholders.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphsync.llm.hashing import FOLDED_ITEMS, Group, windows, word_groups
+from graphsync.llm.hashing import FOLDED_ITEMS, Group, fold_letters, windows, word_groups
 from graphsync.llm.shared import written
 
 WINDOW = 8
@@ -65,28 +67,31 @@ def _windows(texts: pa.Array, ids: pa.Array, sizes: list[int], whole: bool, want
              ) -> Iterator[pa.RecordBatch]:
     """Rows of _SCHEMA; ``whole``: sizes below WINDOW only for texts of just that size."""
     units = _unit_hashes()
-    for group in word_groups(texts, FOLDED_ITEMS):
+    for group in word_groups(fold_letters(texts), FOLDED_ITEMS):
         group, original = template(group, units)
         row, length = group.rows(), np.diff(group.bounds)
         slot = group.words <= _UNIT
-        plain = np.append(0, np.cumsum(~slot))
-        exact = group._replace(words=original)
+        # All placeholders, those of numbers and units, and none.
+        forms = [(f, group._replace(words=np.where(f, group.words, original)), np.append(0, np.cumsum(f)))
+                 for f in (slot, slot & (group.words != _NAME), np.zeros(len(slot), bool))]
         for size in sizes:
-            value, at = windows(group, size)
-            is_open = plain[at + size] - plain[at] > size // 2
-            value = np.where(is_open, value, windows(exact, size)[0])
-            use = np.ones(len(at), bool)
-            if whole and size < WINDOW:
-                use &= length[row[at]] == size
-            if wanted is not None:
-                use &= wanted[(value >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
-            value, at, is_open = value[use], at[use], is_open[use]
-            slots = [original[i:i + size][slot[i:i + size] & o].view(np.int64) for i, o in zip(at, is_open)]
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(group.first + row[at])), pa.array(value.view(np.int64)),
-                 pa.array((at - group.bounds[row[at]]).astype(np.int32)), pa.array(is_open),
-                 pa.array(slots, pa.list_(pa.int64()))],
-                names=["id", "window", "place", "open", "slots"])
+            before = -1
+            for k, (hidden, words, count) in enumerate(forms):
+                value, at = windows(words, size)
+                n = count[at + size] - count[at]
+                use = (size - n > size // 2) & (n != before)  # equal counts: the same window as before
+                before = n
+                if whole and size < WINDOW:
+                    use &= length[row[at]] == size
+                if wanted is not None:
+                    use &= wanted[(value >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
+                value, at = value[use], at[use]
+                slots = [original[i:i + size][hidden[i:i + size]].view(np.int64) for i in at]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(group.first + row[at])), pa.array(value.view(np.int64)),
+                     pa.array((at - group.bounds[row[at]]).astype(np.int32)), pa.array(np.full(len(at), k == 0)),
+                     pa.array(slots, pa.list_(pa.int64()))],
+                    names=["id", "window", "place", "open", "slots"])
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",

@@ -93,6 +93,28 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), at
 
 
+def _folded_pairs() -> np.ndarray:
+    pairs = np.arange(1 << 16, dtype=np.uint16)
+    for c in map(chr, range(0x80, 0x800)):
+        folded = c.casefold().encode()
+        if len(folded) == 2:
+            pairs[int.from_bytes(c.encode())] = int.from_bytes(folded)
+    return pairs
+
+
+_FOLDED_PAIRS = _folded_pairs()
+
+
+def fold_letters(texts: pa.Array) -> pa.Array:
+    """Lower-case the letters of two bytes (Latin with accents, Greek, Cyrillic, Armenian); A-Z stay."""
+    data, at = byte_view(texts)
+    lead = np.flatnonzero((data[:-1] >= 0xC2) & (data[:-1] <= 0xDF))
+    pair = _FOLDED_PAIRS[data[lead].astype(np.uint16) << 8 | data[lead + 1]]
+    data = data.copy()
+    data[lead], data[lead + 1] = pair >> 8, pair & 0xFF
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(at), pa.py_buffer(data)])
+
+
 def row_groups(offsets: np.ndarray, most: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of rows of about ``most`` bytes; a longer text stands alone."""
     first, n = 0, len(offsets) - 1

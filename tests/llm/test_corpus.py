@@ -171,6 +171,12 @@ def test_contamination_by_items_of_numbers_and_names(spark):
     assert leaks(spark, items, [f"So. {x} Well." for x in items] + changed) == {(k, k) for k in range(3)}
 
 
+def test_contamination_in_another_letter_case(spark):
+    item = "Wie viele Bücher hat Anna, wenn Peter ihr 3 Bücher aus der Ästhetik und Übung von Émile gibt und Öle kauft?"
+    texts = [item.lower(), item.upper(), item.title(), item.lower().replace("3", "8")]
+    assert leaks(spark, [item], texts) == {(k, 0) for k in range(4)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     stock = {"aa": "kala mano piru sete", "bb": "strz krch vlk prst"}  # invented languages
