@@ -1,13 +1,14 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
-A target model and a background model are counted over the same vocabulary: the
-``VOCABULARY`` most frequent words of the whole background, with one entry for
-all others. Both are bigram models, smoothed towards their own unigrams. A
+A target model and a background model are counted over all words and word pairs
+of all documents. Both are bigram models, smoothed towards their own unigrams. A
 document's score is its loss per token under the target model minus that under
 the background model; low values read like the target.
 
-Every document is counted. Bigram counts lie in ``CELLS`` hashed cells, so the
-broadcast model has one size for any corpus.
+The counts grow with the corpus, so they are a table, dealt into buckets by hash.
+Documents are scored in portions: each asks every bucket once for the counts of
+its distinct n-grams, so a frequent n-gram is no more work than a rare one.
+Sorted n-grams (hashes of 56 bits) and their counts travel as packed arrays.
 """
 
 from __future__ import annotations
@@ -20,98 +21,107 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.llm.hashing import FOLDED_WORDS, Group, mix, word_groups
+from graphsync.llm.hashing import FOLDED_WORDS, Group, windows, word_groups
+from graphsync.llm.shared import written
 
-VOCABULARY = 1 << 16
-CELLS = 1 << 20
 _SMOOTHING = 50.0
+#: Bytes of text that one portion, and the n-grams of one bucket, stem from.
+PORTION_BYTES = 8 << 20
+_WORD, _HIGH = np.uint64(1 << 8), np.uint64((1 << 64) - (1 << 9))
+_COUNTS = "bucket int, grams binary, target binary, background binary"
 
 
 class Models(NamedTuple):
-    """Sorted word hashes, then unigram and bigram counts; index 0 is the target, 1 the background."""
+    """Table of n-gram counts by bucket, number of buckets, distinct words, and tokens of target and background."""
 
-    words: np.ndarray
-    unigrams: np.ndarray
-    bigrams: np.ndarray
+    counts: DataFrame
+    buckets: int
+    words: int
+    tokens: tuple[int, int]
 
 
-def _ids(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Place of each word in the vocabulary; the last place is for all other words."""
-    if not len(known):
-        return np.zeros(len(words), np.int64)
-    at = np.searchsorted(known, words)
-    at[at == len(known)] = 0
-    return np.where(known[at] == words, at, len(known))
+def _grams(group: Group) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word (marked by _WORD), each pair of words within a text, and the place of a pair's second word."""
+    pair, at = windows(group, 2)
+    return group.words & _HIGH | _WORD, pair & _HIGH, at + 1
 
 
-def _cells(group: Group, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cell of each bigram within a text, and the place of its second word."""
-    row = group.rows()
-    at = np.flatnonzero(row[1:] == row[:-1]) + 1
-    with np.errstate(over="ignore"):
-        pair = mix((ids[at - 1].astype(np.uint64) << np.uint64(32)) | ids[at].astype(np.uint64))
-    return (pair & np.uint64(CELLS - 1)).astype(np.int64), at
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, all first bytes before all second ones: most of these planes compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def vocabulary(documents: DataFrame, text: str = "text", size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words over all documents, sorted."""
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _cuts(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Ends of the buckets, which are equal ranges of values, in sorted n-grams."""
+    limits = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+    return np.concatenate([[0], np.searchsorted(grams, limits), [len(grams)]])
+
+
+def _sum(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams, sorted, and the sums of their counts (2 x n-grams)."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+    return grams[first], np.add.reduceat(counts[:, order], first, axis=1) if len(first) else counts[:, :0]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [g.words for g in word_groups(batch.column(0), FOLDED_WORDS)]
-            word, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "n": n.astype(np.int64)})
 
-    rows = (documents.select(text).mapInArrow(count, "word long, n long").groupBy("word")
-            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())
-    return np.sort(rows.column(0).to_numpy().view(np.uint64))
+def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([_unpacked(x, kind) for x in column.to_pylist()] or [np.zeros(0, kind)])
+
+
+def _portions(documents: DataFrame, text: str) -> int:
+    """Number of portions: by size, and enough to keep all tasks busy."""
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PORTION_BYTES))
 
 
 def fit(documents: DataFrame, is_target: Column, text: str = "text") -> Models:
     """Count both models: the target over its rows, the background over all rows."""
-    known = documents.sparkSession.sparkContext.broadcast(vocabulary(documents, text))
-    n_words = len(known.value) + 1
+    buckets = _portions(documents, text)
+
+    def pack(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, counts = _sum(np.concatenate([g for g, _ in found]), np.concatenate([c for _, c in found], axis=1))
+        cuts = _cuts(grams, buckets)
+        used = np.flatnonzero(np.diff(cuts))
+        parts = [[_packed(x[cuts[k]:cuts[k + 1]]) for k in used] for x in (grams, *counts)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), *(pa.array(x, pa.binary()) for x in parts)],
+            names=["bucket", "grams", "target", "background"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, n_words + CELLS), np.int64)
+        found, size = [], 0
         for batch in batches:
             chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for group in word_groups(batch.column(0), FOLDED_WORDS):
-                ids = _ids(group.words, known.value)
-                cell, at = _cells(group, ids)
+                word, pair, at = _grams(group)
                 target = chosen[group.first + group.rows()]
-                for k, words, pairs in ((0, ids[target], cell[target[at]]), (1, ids, cell)):
-                    total[k, :n_words] += np.bincount(words, minlength=n_words)
-                    total[k, n_words:] += np.bincount(pairs, minlength=CELLS)
-        used = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_pydict(
-            {"place": used.astype(np.int32), "target": total[0, used], "background": total[1, used]})
-
-    rows = (documents.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("chosen"))
-            .mapInArrow(count, "place int, target long, background long").groupBy("place")
-            .agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    total = np.zeros((2, n_words + CELLS), np.float32)
-    place = rows.column("place").to_numpy()
-    total[0, place], total[1, place] = rows.column("target").to_numpy(), rows.column("background").to_numpy()
-    return Models(known.value, total[:, :n_words].copy(), total[:, n_words:].copy())
-
-
-def losses(texts: pa.Array, models: Models) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of each text, and its mean loss in nats under each model (2 x texts)."""
-    tokens, total = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)))
-    n_words = models.unigrams.shape[1]
-    single = (models.unigrams + 1) / (models.unigrams.sum(1, keepdims=True) + n_words)
-    for group in word_groups(texts, FOLDED_WORDS):
-        ids, rows, row = _ids(group.words, models.words), len(group.bounds) - 1, group.rows()
-        cell, at = _cells(group, ids)
-        own = slice(group.first, group.first + rows)
-        tokens[own] = np.diff(group.bounds)
-        for k in range(2):
-            chance = single[k][ids].astype(np.float64)
-            before = models.unigrams[k][ids[at - 1]]
-            chance[at] = (models.bigrams[k][cell] + _SMOOTHING * chance[at]) / (before + _SMOOTHING)
-            total[k, own] = np.bincount(row, -np.log(chance), rows)
-    return tokens, total / np.maximum(tokens, 1)
+                target = np.concatenate([target, target[at]]).astype(np.int64)
+                found.append(_sum(np.concatenate([word, pair]), np.stack([target, np.ones_like(target)])))
+                size += len(group.data)
+                if size >= 2 * PORTION_BYTES:
+                    yield pack(found)
+                    found, size = [], 0
+        if found:
+            yield pack(found)
+
+    def add(part: pa.Table) -> pa.Table:
+        counts = np.stack([_unpack(part[c], np.int64) for c in ("target", "background")])
+        grams, counts = _sum(_unpack(part["grams"], np.uint64), counts)
+        word = (grams & _WORD).astype(bool)
+        return pa.table({
+            "bucket": part["bucket"][:1], "grams": pa.array([_packed(grams)], pa.binary()),
+            "target": pa.array([_packed(counts[0])], pa.binary()), "background": pa.array([_packed(counts[1])], pa.binary()),
+            "words": [int(word.sum())], "target_tokens": [int(counts[0, word].sum())], "tokens": [int(counts[1, word].sum())]})
+
+    counts = written(documents.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("chosen"))
+                     .mapInArrow(count, _COUNTS).groupBy("bucket")
+                     .applyInArrow(add, _COUNTS + ", words long, target_tokens long, tokens long"), "ngram-counts")
+    words, target, tokens = (x or 0 for x in counts.agg(F.sum("words"), F.sum("target_tokens"), F.sum("tokens")).first())
+    return Models(counts.select("bucket", "grams", "target", "background"), buckets, words, (target, tokens))
 
 
 def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -119,16 +129,59 @@ def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[
 
     A null, empty or blank text has no tokens and 0 in every column.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(models))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, loss = losses(batch.column(batch.num_columns - 1), Models(*shared.value))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(tokens), pa.array(loss[0]), pa.array(loss[1])],
-                names=[*keep, "n_tokens", "target_loss", "background_loss"])
-
+    table, buckets, n_words, n_tokens = models
     wanted = documents.select(*keep, F.col(text).alias("_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.schema.fields[:-1]]
+    portion = F.pmod(F.xxhash64(*wanted.columns), F.lit(_portions(documents, text))).cast("int")
+    wanted = wanted.withColumn("_portion", portion)
+
+    def distinct(texts: pa.ChunkedArray) -> np.ndarray:
+        found = [np.unique(np.concatenate(_grams(g)[:2])) for t in texts.chunks for g in word_groups(t, FOLDED_WORDS)]
+        return np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]))
+
+    def ask(part: pa.Table) -> pa.Table:
+        grams = distinct(part["_text"])
+        cuts = _cuts(grams, buckets)
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.table({"portion": pa.array([part["_portion"][0].as_py()] * len(used), pa.int32()),
+                         "bucket": used.astype(np.int32),
+                         "grams": pa.array([_packed(grams[cuts[k]:cuts[k + 1]]) for k in used], pa.binary())})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        grams = _unpack(known["grams"], np.uint64)
+        counts = np.stack([_unpack(known[c], np.int64) for c in ("target", "background")])
+        out = []
+        for one in asked["grams"]:
+            one = _unpacked(one.as_py(), np.uint64)
+            at = np.minimum(np.searchsorted(grams, one), max(len(grams) - 1, 0))
+            out.append(_packed((counts[:, at] * (grams[at] == one) if len(grams) else np.zeros((2, len(one)), np.int64)).ravel()))
+        return pa.table({"portion": asked["portion"], "bucket": asked["bucket"], "counts": pa.array(out, pa.binary())})
+
+    def measure(part: pa.Table, answers: pa.Table) -> pa.Table:
+        part, grams = part.combine_chunks(), distinct(part["_text"])
+        answers = answers.sort_by("bucket")["counts"].to_pylist()
+        counts = np.concatenate([_unpacked(x, np.int64).reshape(2, -1) for x in answers] or [np.zeros((2, 0), np.int64)], axis=1)
+        tokens, total = np.zeros(len(part), np.int64), np.zeros((2, len(part)))
+        done = 0
+        for texts in part["_text"].chunks:
+            for group in word_groups(texts, FOLDED_WORDS):
+                word, pair, at = _grams(group)
+                word, pair = np.searchsorted(grams, word), np.searchsorted(grams, pair)
+                rows = len(group.bounds) - 1
+                own = slice(done + group.first, done + group.first + rows)
+                tokens[own] = np.diff(group.bounds)
+                for k in range(2):
+                    single = counts[k][word]
+                    chance = (single + 1) / (n_tokens[k] + n_words + 1)
+                    chance[at] = (counts[k][pair] + _SMOOTHING * chance[at]) / (single[at - 1] + _SMOOTHING)
+                    total[k, own] = np.bincount(group.rows(), -np.log(chance), rows)
+            done += len(texts)
+        loss = total / np.maximum(tokens, 1)
+        return pa.table([*(part[c] for c in range(len(keep))), pa.array(tokens), pa.array(loss[0]), pa.array(loss[1])],
+                        names=[*keep, "n_tokens", "target_loss", "background_loss"])
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.schema.fields[:len(keep)]]
                        + ["n_tokens long", "target_loss double", "background_loss double"])
-    return wanted.mapInArrow(measure, schema).withColumn("difference", F.expr("target_loss - background_loss"))
+    answers = (wanted.groupBy("_portion").applyInArrow(ask, "portion int, bucket int, grams binary").groupBy("bucket")
+               .cogroup(table.groupBy("bucket")).applyInArrow(answer, "portion int, bucket int, counts binary"))
+    return (wanted.groupBy("_portion").cogroup(answers.groupBy("portion")).applyInArrow(measure, schema)
+            .withColumn("difference", F.expr("target_loss - background_loss")))

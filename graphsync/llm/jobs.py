@@ -22,7 +22,7 @@ from graphsync.llm import (
 from graphsync.llm.shared import labelled_ids, table, written
 
 TOKEN_LIMIT = 1024
-#: Labelled documents that the target models learn from, at most.
+#: Labelled documents that the quality classifier's target learns from, at most.
 MOST_LABELLED = 50_000
 GOOD = "quality = 1 and toxic = 0"
 
@@ -77,7 +77,8 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Loss per token of every document under models of good labelled text and of all text."""
     documents = table(spark, folder, "documents")
-    models = cross_entropy.fit(with_target_flag(spark, documents, folder), F.col("is_target"))
+    good = table(spark, folder, "labels").where(GOOD).select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    models = cross_entropy.fit(documents.select("doc_id", "text").join(good, "doc_id", "left"), F.col("is_target"))
     return cross_entropy.score(documents, models, keep=("doc_id",))
 
 
