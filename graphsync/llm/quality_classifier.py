@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from graphsync.llm.hashing import FOLDED_ITEMS, windows, word_groups
 from graphsync.llm.shared import kth_largest, written
 
-_BITS = 18
+_BITS = 20
 BUCKETS = 1 << _BITS
 _TABLES = 2
 
@@ -102,7 +102,7 @@ def with_keys(documents: DataFrame, ratio: np.ndarray, text: str = "text", key:
         "key", F.col("log_weight") - temperature * F.log(-F.log(uniform)))
 
 
-def resample(documents: DataFrame, ratio: np.ndarray, size: int | None = None, least_log_weight: float = -1.5,
+def resample(documents: DataFrame, ratio: np.ndarray, size: int | None = None, least_log_weight: float = -3.0,
              text: str = "text", key: str = "doc_id") -> tuple[DataFrame, float]:
     """Rows with their keys, and the key from which on a row belongs to the sample.
 

@@ -220,6 +220,16 @@ def test_losses_equal_brute_force_over_a_large_vocabulary(spark):
         assert r["n_tokens"] == len(w) and abs(r["background_loss"] + np.log(chance).sum() / max(len(w), 1)) < 1e-9
 
 
+def test_telling_words_stand_out_among_many_common_ones(spark):
+    common = F.expr("array_join(transform(sequence(1, 100000), x -> concat('w', x)), ' ')")
+    telling = [f"bad{k}" for k in range(60)]
+    other = F.expr("array_join(shuffle(array(%s)), ' . ')" % ", ".join(f"'{w}'" for w in telling))
+    df = spark.range(80).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 40, common).otherwise(other).alias("text"))
+    ratio = quality_classifier.fit(df, F.col("doc_id") < 40)
+    probes = quality_classifier.with_keys(documents(spark, list(enumerate(telling))), ratio)
+    assert probes.where("log_weight < -1").count() > 30
+
+
 def test_mix_reaches_its_weights(spark):
     rows = [(k, "big" if k % 10 else None, "w " * (1 + k % 7)) for k in range(3000)] + [(5000, "empty", None)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")
