@@ -13,6 +13,8 @@ from graphsync.llm import (
     language_id,
     mixing,
     near_dedup,
+    packing,
+    phrases,
     pii,
     quality_classifier,
     quality_rules,
@@ -22,6 +24,8 @@ from graphsync.llm import (
 from graphsync.llm.shared import labelled_ids, table, written
 
 TOKEN_LIMIT = 1024
+#: Token that closes each text in a packed sequence.
+END_TOKEN = 1
 #: Labelled documents that the quality classifier's target learns from, at most.
 MOST_LABELLED = 50_000
 GOOD = "quality = 1 and toxic = 0"
@@ -40,10 +44,13 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(*first, *(c for c in counts.columns if c not in first))
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document; the vocabulary lies in $TOKENIZER_DIR."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = token_counts.count_tokens(table(spark, folder, "documents"), file, keep=("doc_id",))
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), _vocabulary(), keep=("doc_id",))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -101,3 +108,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return pii.classify(found, pii.fit(found)).select(
         "row.doc_id", *counts, F.sha2(pii.described("sure"), 256).alias("base_sha256"),
         pii.described("spans").alias("spans"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The word sequences of each language that stick together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents, packed into training sequences; the vocabulary lies in $TOKENIZER_DIR."""
+    return packing.pack_texts(table(spark, folder, "documents"), _vocabulary(), END_TOKEN, keep=("doc_id",))
