@@ -1,15 +1,15 @@
 """Find the word sequences that stick together, by language.
 
 Phrases of one to four words are counted as stripes: each prefix keys a counter of
-the words that follow it. Stripes of all tasks are merged entry by entry, and the
-merged ones hold all that the ranking asks for: how often a phrase occurs, how often
-its parts do, and how often its most frequent extension does.
+the words that follow it. Tasks exchange their stripes as packed arrays, which are
+merged entry by entry, and the merged ones hold all that the ranking asks for: how
+often a phrase occurs, how often its parts do, and how often its most frequent
+extension does.
 
-Most words and word pairs are too rare to matter, and no phrase is more frequent than
-any pair in it. So a first pass over the texts counts words and pairs by a hash and
-keeps a bitmap of those that may be frequent (at most 2**``MAP_BITS`` bits, whatever
-the size of the corpus). A rare pair that shares its bit with a frequent one costs some
-work, and no frequent one is lost, so all counts are exact.
+Most phrases are too rare to matter. So a first pass over the texts counts hashes of
+all phrases and keeps a bitmap of those that may be frequent (at most 2**``MAP_BITS``
+bits, whatever the size of the corpus). A rare phrase that shares its bit with a
+frequent one costs some work, and no frequent one is lost, so all counts are exact.
 
 Words are told apart by 64-bit hashes.
 """
@@ -30,13 +30,12 @@ from graphsync.llm.shared import written
 LONGEST = 4
 MAP_BITS = 30
 _SLICE_BITS = 20
-#: Pairs, or phrases, that a task counts at a time.
-_BLOCK = 4_000_000
+#: Hashes, or phrases, that a task counts at a time.
+_BLOCK = 2_000_000
 #: Parts that the stripe of a prefix of no, one, two or three words is split into.
-_PARTS = (4096, 64, 1, 1)
-_LONGS = pa.list_(pa.int64())
-_SCHEMA = pa.schema({"language": pa.string(), "prefix": _LONGS, "part": pa.int32(), "word": _LONGS, "n": _LONGS, "text": pa.list_(pa.string())})
+_SPLIT = (1 << 32, 64, 1, 1)
 _STOPS = b".,;:!?\n\x0b\x0c\r"
+_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _phrase_words() -> Alphabet:
@@ -50,6 +49,11 @@ _WORDS = _phrase_words()
 _IS_STOP = np.isin(np.arange(256), list(_STOPS))
 
 
+def _parts(texts: DataFrame) -> int:
+    """Parts that tasks share their counts in: as many as the session has shuffle partitions, or up to twice that."""
+    return 1 << max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+
+
 def _groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[Group, np.ndarray]]:
     """Hashed words of the texts, with the place of each word's language in ``names``, which grows."""
     for batch in batches:
@@ -64,29 +68,33 @@ def _groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tup
                 yield group, row_language[group.first + group.rows()]
 
 
-def _keys(group: Group, language: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word and of it with the next one, both within its language; whether the two stand in one piece of a text."""
-    seed = mix(np.array([crc32(x.encode()) for x in names], np.uint64))[language]
-    with np.errstate(over="ignore"):
-        word = mix(group.words + seed)
-        pair = mix(word[:-1] * np.uint64(0x9E3779B97F4A7C15) + group.words[1:])
+def _keys(group: Group, language: np.ndarray, names: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two and so on: the hash of each phrase within its language, and where they start."""
     row, piece = group.rows(), np.cumsum(_IS_STOP[group.data])[group.start]
-    return word, pair, (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
+    joined = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
+    with np.errstate(over="ignore"):
+        key = mix(group.words + mix(np.array([crc32(x.encode()) for x in names], np.uint64))[language])
+        run = np.ones(len(key), bool)
+        yield key, np.arange(len(key))
+        for size in range(2, LONGEST + 1):
+            key, run = mix(key[:-1] * _RATIO + group.words[size - 1:]), run[:-1] & joined[size - 2:]
+            start = np.flatnonzero(run)
+            yield key[start], start
 
 
 def frequent_keys(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
-    """Bitmap of the words and pairs that may occur ``least`` times, and the hash bits that place one in it.
+    """Bitmap of the phrases that may occur ``least`` times, and the hash bits that place one in it.
 
     ``texts`` has the columns language and text. The first bits of a hash name a
-    group, which one task counts; it returns its slice of the bitmap.
+    part, which one task counts; it returns its slice of the bitmap.
     """
-    groups = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    top = min(max(1, (groups - 1).bit_length()), MAP_BITS - 3)
+    top = min(_parts(texts).bit_length() - 1, MAP_BITS - 3)
     low = min(_SLICE_BITS, MAP_BITS - top)
 
     def shares(keys: list[np.ndarray]) -> pa.RecordBatch:
-        """A block's hashes by group, 32 bits of each, none more than ``least`` times."""
-        ordered = np.sort(np.concatenate(keys) >> np.uint64(32 - top))
+        """A block's hashes by part, 32 bits of each, none more than ``least`` times."""
+        ordered = np.concatenate(keys) >> np.uint64(32 - top)
+        ordered.sort()
         enough = np.zeros(len(ordered), bool)
         enough[least:] = ordered[least:] == ordered[:-least]
         ordered = ordered[~enough]
@@ -98,9 +106,9 @@ def frequent_keys(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, keys, n = [], [], 0
         for group, language in _groups(batches, names):
-            word, pair, joined = _keys(group, language, names)
-            keys += word, pair[joined]
-            n += len(word)
+            for key, _ in _keys(group, language, names):
+                keys.append(key)
+                n += len(key)
             if n > _BLOCK:
                 yield shares(keys)
                 keys, n = [], 0
@@ -108,7 +116,8 @@ def frequent_keys(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
             yield shares(keys)
 
     def frequent(table: pa.Table) -> pa.Table:
-        places = np.sort(np.frombuffer(b"".join(table.column("places").to_pylist()), np.uint32))
+        places = np.frombuffer(b"".join(table.column("places").to_pylist()), np.uint32).copy()
+        places.sort()
         often = places[least - 1:][places[least - 1:] == places[:max(0, len(places) - least + 1)]]
         bits = np.zeros(1 << low, bool)
         bits[often >> np.uint32(32 - low)] = True
@@ -122,95 +131,98 @@ def frequent_keys(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
     return bitmap.reshape(-1), top + low
 
 
-def _distinct(language: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count, language and word of each distinct word of a language."""
-    order = np.lexsort((word, language))
-    language, word = language[order], word[order]
-    new = np.ones(len(word), bool)
-    new[1:] = (word[1:] != word[:-1]) | (language[1:] != language[:-1])
+def _merged(n: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add up the counts of equal entries (the first column sorts first): order of the rows, first rows of entries, counts."""
+    order = np.lexsort(columns[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[order[1:]] != c[order[:-1]] for c in columns], axis=0)
     first = np.flatnonzero(new)
-    return np.diff(np.append(first, len(word))), language[first], word[first]
-
-
-def _stripes(size: int, n: np.ndarray, columns: list[np.ndarray], names: list[str], text_of: dict[int, str]) -> pa.RecordBatch:
-    """Stripes of a block's phrases of ``size`` words, each seen ``n`` times; ``columns`` are their languages and words."""
-    part = columns[-1] % np.uint64(_PARTS[size - 1])
-    order = np.lexsort((columns[-1], part, *columns[-2::-1]))
-    keys = [*(c[order] for c in columns[:-1]), part[order]]
-    word = columns[-1][order]
-    new_stripe = np.ones(len(word), bool)
-    new_stripe[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    new = new_stripe.copy()
-    new[1:] |= word[1:] != word[:-1]
-    entry = np.flatnonzero(new)
-    n, word = np.add.reduceat(n[order], entry), word[entry]
-    stripe = entry[new_stripe[entry]]
-    at = pa.array(np.append(np.flatnonzero(new_stripe[entry]), len(entry)), pa.int32())
-    prefix = np.stack([k[stripe] for k in keys[1:-1]], axis=1).reshape(-1) if size > 1 else np.zeros(0, np.uint64)
-    texts = pa.array([text_of[w] for w in word.tolist()] if size == 1 else [None] * len(word), pa.string())
-    return pa.RecordBatch.from_arrays([
-        pa.array([names[k] for k in keys[0][stripe]], pa.string()),
-        pa.ListArray.from_arrays(pa.array(np.arange(len(stripe) + 1) * (size - 1), pa.int32()), pa.array(prefix.view(np.int64))),
-        pa.array(keys[-1][stripe].astype(np.int32)), pa.ListArray.from_arrays(at, pa.array(word.view(np.int64))),
-        pa.ListArray.from_arrays(at, pa.array(n.astype(np.int64))), pa.ListArray.from_arrays(at, texts)], schema=_SCHEMA)
+    return order, first, np.add.reduceat(n[order], first)
+
+
+def _stripes(n: np.ndarray, language: np.ndarray, words: list[np.ndarray], names: list[str], text_of: dict[int, str], parts: int) -> pa.RecordBatch:
+    """A block's stripes, packed by language and part; ``n`` counts the phrases that ``words`` spells out."""
+    size, prefix = len(words), np.zeros(len(n), np.uint64)
+    with np.errstate(over="ignore"):
+        for word in words[:-1]:
+            prefix = mix(prefix * _RATIO + word)
+        part = (mix(prefix + words[-1] % np.uint64(_SPLIT[size - 1])) % np.uint64(parts)).astype(np.int64)
+    order, first, n = _merged(n, [language, part, *words])
+    order = order[first]
+    place, words = language[order] * parts + part[order], np.stack([w[order] for w in words], axis=1)
+    cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]
+    return pa.RecordBatch.from_pylist([{
+        "language": names[place[a] // parts], "size": size, "part": place[a] % parts, "words": words[a:b].tobytes(), "n": n[a:b].tobytes(),
+        "text": [text_of[w] for w in words[a:b, 0].tolist()] if size == 1 else None} for a, b in zip(cuts, cuts[1:])], _SCHEMA)
+
+
+_SCHEMA = pa.schema({"language": pa.string(), "size": pa.int32(), "part": pa.int32(), "words": pa.binary(), "n": pa.binary(),
+                     "text": pa.list_(pa.string())})
 
 
 def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     """language, phrase (hashes of its words), n and text (of single words) of all phrases that occur ``least`` times.
 
-    A null phrase counts all words of its language. ``texts`` has the columns
+    The empty phrase counts all words of its language. ``texts`` has the columns
     language and text.
     """
     bitmap, bits = frequent_keys(texts, least)
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    shared, parts = texts.sparkSession.sparkContext.broadcast(bitmap), _parts(texts)
+
+    def often(keys: np.ndarray) -> np.ndarray:
+        place = keys >> np.uint64(64 - bits)
+        return np.flatnonzero(shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[str] = []
         totals = np.zeros(0, np.int64)
-        held, text_of, n = {k: [] for k in range(1, LONGEST + 1)}, {}, 0
+        held, text_of, n = [[] for _ in range(LONGEST)], {}, 0
 
         def stripes() -> Iterator[pa.RecordBatch]:
-            for size, blocks in held.items():
-                if blocks:
-                    n, *columns = (np.concatenate(c) for c in zip(*blocks))
-                    if len(n):
-                        yield _stripes(size, n, columns, names, text_of)
-                    blocks.clear()
+            for blocks in held:
+                counts, *columns = (np.concatenate(c) for c in zip(*blocks)) if blocks else [()]
+                if len(counts):
+                    yield _stripes(counts, columns[0], columns[1:], names, text_of, parts)
+                blocks.clear()
             text_of.clear()
 
-        def often(keys: np.ndarray) -> np.ndarray:
-            place = keys >> np.uint64(64 - bits)
-            return (shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
         for group, language in _groups(batches, names):
             totals = np.pad(totals, (0, len(names) - len(totals))) + np.bincount(language, minlength=len(names))
-            word, pair, joined = _keys(group, language, names)
-            frequent, single = joined & often(pair), np.flatnonzero(often(word))
-            held[1].append(_distinct(language[single], group.words[single]))
-            for key, first in zip(*np.unique(group.words[single], return_index=True)):
-                if int(key) not in text_of:
-                    i = single[first]
-                    end = group.start[i + 1] if i + 1 < len(group.start) else len(group.data)
-                    text_of[int(key)] = group.data[group.start[i]:end].tobytes().rstrip(b" \t" + _STOPS).lower().decode()
-            run = frequent
-            for size in range(2, LONGEST + 1):
-                at = np.flatnonzero(run)
-                held[size].append((np.ones(len(at), np.int64), language[at], *(group.words[at + k] for k in range(size))))
-                run = run[:-1] & frequent[size - 1:]
-            n += sum(len(blocks[-1][0]) for blocks in held.values())
+            for size, (key, start) in enumerate(_keys(group, language, names), 1):
+                start = start[often(key)]
+                columns = [language[start], *(group.words[start + k] for k in range(size))]
+                counts = np.ones(len(start), np.int64)
+                if size == 1 and len(start):
+                    order, first, counts = _merged(counts, columns)
+                    columns = [c[order[first]] for c in columns]
+                    for word, i in zip(columns[1].tolist(), start[order[first]].tolist()):
+                        if word not in text_of:
+                            end = group.start[i + 1] if i + 1 < len(group.start) else len(group.data)
+                            text_of[word] = group.data[group.start[i]:end].tobytes().rstrip(b" \t" + _STOPS).lower().decode()
+                held[size - 1].append((counts, *columns))
+                n += len(counts)
             if n > _BLOCK:
                 yield from stripes()
                 n = 0
         yield from stripes()
-        for name, total in zip(names, totals.tolist()):
-            yield pa.RecordBatch.from_pylist([{"language": name, "word": [0], "n": [total], "text": [None]}], _SCHEMA)
-
-    stripes = texts.mapInArrow(count, "language string, prefix array<long>, part int, word array<long>, n array<long>, text array<string>")
-    merged = (stripes.repartition("language", "prefix", "part")
-              .select("language", "prefix", "part", F.explode(F.arrays_zip("word", "n", "text")).alias("x"))
-              .groupBy("language", "prefix", "part", "x.word").agg(F.sum("x.n").alias("n"), F.max("x.text").alias("text")))
-    return merged.where((F.col("n") >= least) | F.col("prefix").isNull()).select(
-        "language", F.array_append("prefix", F.col("word")).alias("phrase"), "n", "text")
+        yield pa.RecordBatch.from_pylist([{"language": name, "size": 0, "part": 0, "words": b"", "n": total.tobytes()}
+                                          for name, total in zip(names, totals)], _SCHEMA)
+
+    def merge(table: pa.Table) -> pa.Table:
+        size = table.column("size")[0].as_py()
+        n = np.frombuffer(b"".join(table.column("n").to_pylist()), np.int64)
+        if size == 0:
+            return pa.table({"language": table.column("language")[:1], "phrase": pa.array([[]], pa.list_(pa.int64())), "n": [n.sum()],
+                             "text": pa.array([None], pa.string())})
+        words = np.frombuffer(b"".join(table.column("words").to_pylist()), np.int64).reshape(-1, size)
+        order, first, n = _merged(n, list(words.T))
+        row = order[first[n >= least]]
+        text = table.column("text").combine_chunks().flatten().take(pa.array(row)) if size == 1 else pa.nulls(len(row), pa.string())
+        return pa.table({"language": pa.array([table.column("language")[0].as_py()] * len(row), pa.string()), "phrase": pa.ListArray.from_arrays(
+            pa.array(np.arange(len(row) + 1) * size, pa.int32()), pa.array(words[row].reshape(-1))), "n": n[n >= least], "text": text})
+
+    return (texts.mapInArrow(count, "language string, size int, part int, words binary, n binary, text array<string>")
+            .groupBy("language", "size", "part").applyInArrow(merge, "language string, phrase array<long>, n long, text string"))
 
 
 def collocations(texts: DataFrame, column: str = "text", language: str = "lang", least: int = 30, subsumed: int = 80,
@@ -229,7 +241,7 @@ def collocations(texts: DataFrame, column: str = "text", language: str = "lang",
     """
     known = texts.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"), F.col(column).alias("text"))
     counts = written(count_phrases(known, least), "phrases")
-    phrases = counts.where("phrase is not null").select("language", "phrase", "n")
+    phrases = counts.select("language", "phrase", "n")
     longer = (phrases.where("size(phrase) > 2").select("language", F.col("n").alias("extended"), F.explode(F.expr(
         "array(slice(phrase, 1, size(phrase) - 1), slice(phrase, 2, size(phrase) - 1))")).alias("phrase"))
               .groupBy("language", "phrase").agg(F.max("extended").alias("extended")))
@@ -249,7 +261,7 @@ def collocations(texts: DataFrame, column: str = "text", language: str = "lang",
     named = (leading.select("language", "phrase", F.posexplode("phrase").alias("pos", "word")).join(words, ["language", "word"])
              .groupBy("language", "phrase").agg(F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("words"))
              .select("language", "phrase", F.array_join("words.text", " ").alias("words")))
-    totals = counts.where("phrase is null").select("language", F.col("n").alias("total"))
+    totals = counts.where("size(phrase) = 0").select("language", F.col("n").alias("total"))
     return (leading.join(named, ["language", "phrase"]).withColumn("rank", F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "words")))
             .where(F.col("rank") <= most).join(totals, "language")
             .select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), F.col("words").alias("phrase"),
