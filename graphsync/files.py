@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(name: str) -> str:
+    """Glob pattern that matches ``name`` and nothing else."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+
+
 class SharedFolder:
     """Small files and existence checks on whatever file system Spark writes to."""
 
@@ -18,6 +24,9 @@ class SharedFolder:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
     def names(self, path: str) -> list[str]:
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(path))] if self.exists(path) else []
 

@@ -20,7 +20,10 @@ _USERINFO = r"[A-Za-z0-9\-._~!$&'()*+,;=:%" + _NON_ASCII + "]"
 _REGNAME = r"[A-Za-z0-9\-._~!$&'()*+,;=%" + _NON_ASCII + "]"
 _AUTHORITY = (r"(?:" + _USERINFO + r"*@)?(?:\[[0-9A-Za-z:.\-_~!$&'()*+,;=]*\]|"
               + _REGNAME + r"*)(?::[0-9]*)?")
-_PATH_ABEMPTY = r"(?:/" + _PCHAR + r"*)*"
+# Slashes may stand anywhere in a path, so one character class reads it: a group
+# repeated for each segment would exhaust the stack on a path of many segments.
+_PATH_CHAR = _PCHAR[:-1] + "/]"
+_PATH_ABEMPTY = r"(?:/" + _PATH_CHAR + r"*)?"
 _QUERY_FRAGMENT = (r"(?:\?[A-Za-z0-9\-._~!$&'()*+,;=:@%/?" + _NON_ASCII + r"]*)?"
                    r"(?:#[A-Za-z0-9\-._~!$&'()*+,;=:@%/?" + _NON_ASCII + r"]*)?")
 _ABSOLUTE = (r"[A-Za-z][A-Za-z0-9+.\-]*:(?://" + _AUTHORITY + _PATH_ABEMPTY
@@ -49,7 +52,7 @@ def event_uri(base_url: Column, identifier: Column) -> Column:
 
     NULL in either part gives NULL (never the text 'null').
     """
-    return F.concat(F.regexp_replace(base_url, r"/+$", ""), identifier)
+    return F.concat(F.rtrim(base_url, F.lit("/")), identifier)
 
 
 def in_scope(candidate: Column, root: Column) -> Column:
@@ -76,6 +79,31 @@ def scope_roots(subject: Column) -> Column:
         F.transform(cuts, lambda i: F.substring(subject, F.lit(1), i - 1)), subject)
 
 
+def _without_dot_segments(path: Column) -> Column:
+    """``path`` with its '.' and '..' segments applied."""
+    parts = F.split(path, "/", -1)
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda seen, part: F.when(
+        part == "..", F.slice(seen, 1, F.greatest(F.size(seen) - 1, F.lit(1)))).when(part == ".", seen)
+        .otherwise(F.array_append(seen, part)))
+    return F.concat(F.array_join(kept, "/"), F.when(F.element_at(parts, -1).isin(".", ".."), "/").otherwise(""))
+
+
+def resolve_reference(reference: Column, base: Column) -> Column:
+    """``reference`` as an absolute URI, read at ``base`` (RFC 3986); one with a scheme stays as it is."""
+    scheme = r"^([A-Za-z][A-Za-z0-9+.\-]*:)"
+    origin = F.regexp_extract(base, scheme + "?(//[^/?#]*)?", 0)
+    path = F.regexp_extract(F.substring(base, F.length(origin) + 1, F.lit(1 << 30)), "^[^?#]*", 0)
+    own_path = F.regexp_extract(reference, "^[^?#]*", 0)
+    rest = F.substring(reference, F.length(own_path) + 1, F.lit(1 << 30))
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "^(.*/)?", 0))
+    return (F.when(reference.rlike(scheme), reference)
+            .when(reference.startswith("//"), F.concat(F.regexp_extract(base, scheme, 1), reference))
+            .when((own_path == "") & reference.startswith("?"), F.concat(origin, path, reference))
+            .when(own_path == "", F.concat(F.regexp_extract(base, "^[^#]*", 0), reference))
+            .when(own_path.startswith("/"), F.concat(origin, _without_dot_segments(own_path), rest))
+            .otherwise(F.concat(origin, _without_dot_segments(F.concat(folder, own_path)), rest)))
+
+
 def last_describedby(link_headers: Column) -> Column:
     """IRI of the last Link header whose parameters include rel=describedby.
 

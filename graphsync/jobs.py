@@ -78,6 +78,33 @@ def current_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     return rs.current_resources(read_table(spark, base_dir, "resources"), "fetched_at", "status", "available")
 
 
+def fetch_resources_live(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Current headers and description of each upserted resource, from the recorded HTTP answers.
+
+    The rows become a new version of the store's resources table.
+    """
+    from graphsync.sources import web
+    changed = IndexerRun(spark, base_dir).events.where(F.col("op") == "upsert").select("uri")
+    found = web.look_up(changed, read_table(spark, base_dir, "http_responses"))
+    return _published(spark, store_root, "fetched", "resources", web.as_resources(found))
+
+
+def mirror_repository(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every resource that a crawl from the repository's root reaches over its recorded HTTP answers.
+
+    Found descriptions become a new version of the store's resources table, failed
+    lookups its dead letters.
+    """
+    from graphsync.plans.mirror import mirror
+    from graphsync.sources import web
+    reached = cut_lineage(mirror(read_table(spark, base_dir, "http_responses"), V.root))
+    store = _store(spark, store_root, "mirror")
+    store.publish("resources", web.as_resources(reached.where("found")))
+    store.publish("dead_letters", reached.where("not found").select(
+        "uri", F.when(F.col("status") == 200, "parse_error").otherwise("lookup_failed").alias("reason")))
+    return reached.select("uri", "description", "status", "found", "triples")
+
+
 def resolve_description(spark: SparkSession, base_dir: str) -> DataFrame:
     """URI whose RDF describes each resource."""
     return rs.resolve_description(rs.current_resources(read_table(spark, base_dir, "resources"), "link_headers"))
@@ -282,6 +309,13 @@ def _store(spark: SparkSession, root: str | None, label: str) -> SinkStore:
     return SinkStore(spark, root or scratch_root(spark, label))
 
 
+def _published(spark: SparkSession, root: str | None, label: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new version of the store's table ``name`` and return what was written."""
+    store = _store(spark, root, label)
+    store.publish(name, df)
+    return store.read(name, df.schema)
+
+
 def _record_of(run: IndexerRun) -> DataFrame:
     """(uri, fields) of the accepted record of each keyed resource."""
     records = run.decoded.where("ok").select(F.col("subject").alias("transform_subject"),

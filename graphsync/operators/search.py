@@ -70,8 +70,9 @@ def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def tokens(value) -> F.Column:
-    """Lower-cased maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(value), F.lit(_TOKEN), 0)
+    """Maximal runs of Unicode letters and digits, lower-cased once they are cut: a lower-case
+    form may hold marks that would part them."""
+    return F.transform(F.regexp_extract_all(value, F.lit(_TOKEN), 0), F.lower)
 
 
 def search_term(index: DataFrame, field: str, term: str) -> DataFrame:

@@ -38,6 +38,16 @@ _ARROW_SCHEMA = pa.schema([
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _guarded(transport: Transport) -> Transport:
+    """A transport whose failed connections give an answer without a status."""
+    def ask(method: str, url: str):
+        try:
+            return transport(method, url)
+        except Exception:  # whatever the client raises, one resource must not end the job
+            return None, None, None, None
+    return ask
+
+
 def _fetch_one(transport: Transport, uri: str) -> dict:
     status, links, _, _ = transport("HEAD", uri)
     row = {"uri": uri, "fetched_at": dt.datetime.now(dt.timezone.utc), "status": status,
@@ -51,9 +61,12 @@ def _fetch_one(transport: Transport, uri: str) -> dict:
 
 
 def fetch_resources(uris: DataFrame, transport_factory: Callable[[], Transport]) -> DataFrame:
-    """Fetch every distinct ``uri`` of ``uris`` and return rows of the resources table."""
+    """Fetch every distinct ``uri`` of ``uris`` and return rows of the resources table.
+
+    A connection that fails gives a row with a NULL status.
+    """
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transport = transport_factory()
+        transport = _guarded(transport_factory())
         for batch in batches:
             rows = [_fetch_one(transport, u) for u in batch.column("uri").to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)

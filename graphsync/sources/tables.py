@@ -81,6 +81,15 @@ SEARCH_INDEX = T.StructType([
     T.StructField("indexed_seq", T.LongType()),
 ])
 
+HTTP_RESPONSES = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
     "change_messages": CHANGE_MESSAGES,
     "resources": RESOURCES,
@@ -90,6 +99,7 @@ SCHEMAS = {
     "reindex_requests": REINDEX_REQUESTS,
     "triple_store": TRIPLES,
     "search_index": SEARCH_INDEX,
+    "http_responses": HTTP_RESPONSES,
 }
 
 
