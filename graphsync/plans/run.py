@@ -134,7 +134,12 @@ class IndexerRun:
         return ev.message_dead_letters(self.distinct).unionByName(
             routing.dead_letter_rows(self.outcomes))
 
+    #: Result of ``latest`` for keyed sinks, once it is stored.
+    latest_actions: DataFrame | None = None
+
     def latest(self, keyed_only: bool = True) -> DataFrame:
+        if keyed_only and self.latest_actions is not None:
+            return self.latest_actions
         return routing.latest_actions(self.events, self.facts, self.chains, self.indexers,
                                       keyed_only)
 

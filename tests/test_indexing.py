@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -94,15 +95,20 @@ def test_crawl_survives_cycles_and_shared_children(spark, table_dir):
     assert missed == [ROOT + "/lonely"]
 
 
-def _replay(prior, graphs, actions):
+def _replay(prior, graphs, actions, subtree=False, deleted=None):
+    """The index after all actions, one by one; ``deleted`` collects the subjects each delete request names."""
     index = set(prior)
     for seq, hop, uri, op in sorted(actions, key=lambda a: (a[0], -a[1])):
         if op == "upsert":
-            index = {t for t in index if t[0] != uri} | set(graphs.get(uri, []))
+            scope = {uri}
+        elif subtree:
+            scope = {uri} | {t[0] for t in index if t[0].startswith((uri + "/", uri + "#"))}
         else:
             scope = {uri} | {t[2] for t in index if t[0] == uri and t[3] == "iri"
                              and (t[2].startswith(uri + "/") or t[2].startswith(uri + "#"))}
-            index = {t for t in index if t[0] not in scope}
+        if deleted is not None and any(t[0] == uri for t in index):
+            deleted[seq, hop] = sorted(scope)
+        index = {t for t in index if t[0] not in scope} | set(graphs.get(uri, []) if op == "upsert" else [])
     return index
 
 
@@ -125,11 +131,17 @@ def test_triple_index_equals_replay_on_random_histories(spark):
         actions = [(seq, rnd.choice([0, 0, 1]), rnd.choice(uris), rnd.choice(["upsert", "remove"]))
                    for seq in range(1, 25)]
         actions = list({(a[0], a[1]): a for a in actions}.values())
-        run = TripleIndexRun(
+        inputs = (
             spark.createDataFrame(prior, "s string, p string, o string, o_kind string, datatype string, lang string"),
             spark.createDataFrame(actions, "seq bigint, hop int, uri string, op string"),
             spark.createDataFrame([(u, g) for u, g in graphs.items()],
-                                  "uri string, triples array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>"),
-            bucket_seqs=rnd.choice([3, 5, 1000]))
-        got = {tuple(r) for r in run.final_index().collect()}
-        assert got == _replay(prior, graphs, actions)
+                                  "uri string, triples array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>"))
+        run, deleted = TripleIndexRun(*inputs, bucket_seqs=rnd.choice([3, 5, 1000])), {}
+        expected = _replay(prior, graphs, actions, deleted=deleted)
+        assert {tuple(r) for r in run.final_index().collect()} == expected
+        assert {(r["seq"], r["hop"]): re.findall("<([^>]*)> [?]p", r["request"])
+                for r in run.requests().where("kind = 'delete'").collect()} == deleted
+        touched = {r["s"] for r in run.touched_subjects().collect()}
+        assert {t[0] for t in expected ^ set(prior)} <= touched
+        subtree = TripleIndexRun(*inputs, subtree=True).final_index()
+        assert {tuple(r) for r in subtree.collect()} == _replay(prior, graphs, actions, subtree=True)

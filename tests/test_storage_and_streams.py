@@ -12,11 +12,13 @@ from graphsync.functions.rdf_text import serialize
 from graphsync.functions.turtle import parse_turtle
 from graphsync.operators.facts import cascade_chains
 from graphsync.operators.triple_index import TripleIndexRun
+from graphsync.plans.batch import DEAD, SEARCH, apply_messages, read_history
+from graphsync.plans.run import IndexerRun
 from graphsync.plans.store import SinkStore
 from graphsync.sources.tables import SCHEMAS, read_table, table_path
 from pyspark.sql import functions as F
 
-from helpers import ROOT, node, resource, write_tables
+from helpers import ROOT, message, node, record, resource, write_tables
 
 TRIPLE = "struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>"
 
@@ -51,6 +53,41 @@ def test_store_with_a_file_uri_keeps_its_state_over_runs(spark, folder_log, tabl
     assert store.committed() == [0, 1] and rows(store.read("search", "doc_id string")) == before
 
 
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, table_dir):
+    uris = [f"{ROOT}/{k}" for k in range(40)]
+    write_tables(spark, table_dir, change_messages=[message(k + 1, f"/{k}") for k in range(40)],
+                 resources=[resource(u, node(f"/{k}", title=f"t{k}")) for k, u in enumerate(uris)],
+                 transform_results=[record(u, "default", f'[{{"title": ["t{k}"]}}]') for k, u in enumerate(uris)])
+    store = SinkStore(spark, f"{table_dir}/store", parts=8)
+    run = IndexerRun(spark, table_dir)
+    apply_messages(run, store, run.messages, 0)
+    before, first = rows(store.read("search", SEARCH)), store.state()["tables"]
+    assert len({r[0] for r in before}) == 40 and len(first["search"]) == 8
+    late_and_new = spark.createDataFrame([message(100, "/7", "NODE_REMOVED"), message(7, "/6"), ("ID:late", *message(7, "/6")[1:])],
+                                         SCHEMAS["change_messages"])
+    apply_messages(run, store, late_and_new, 1)
+    second = store.state()["tables"]
+    for table in ("search", "triples"):
+        assert sum(first[table][k] != second[table].get(k) for k in first[table]) == 1
+    assert rows(store.read("search", SEARCH)) == [r for r in before if r[0] != f"{ROOT}/7"]
+    assert [r["seq"] for r in read_history(store, "dead_letters", DEAD).where("reason = 'out_of_order'").collect()] == [7]
+    # A stop in mid-write leaves a folder that no manifest names.
+    store.replace("search", store.read("search", SEARCH).limit(0), store.label(2), set(range(8)))
+    assert len({r[0] for r in rows(store.read("search", SEARCH))}) == 39
+
+
+@pytest.mark.parametrize("as_file", [True, False])
+def test_streams_read_single_files_and_folders(spark, table_dir, as_file):
+    write_tables(spark, table_dir, change_messages=[message(1, "/a")], resources=[resource(f"{ROOT}/a", node("/a"))],
+                 transform_results=[record(f"{ROOT}/a", "default", '[{"title": ["x"]}]')])
+    log = table_path(table_dir, "change_messages")
+    if as_file:
+        part = next(f for f in os.listdir(log) if f.endswith(".parquet"))
+        os.replace(log, log + "-folder")
+        shutil.copy(f"{log}-folder/{part}", log)
+    assert rows(jobs.stream_search_index(spark, table_dir)) == rows(jobs.maintain_search_index(spark, table_dir)) != []
+
+
 def test_triple_index_takes_any_seq(spark):
     seq = 2**62
     actions = spark.createDataFrame([("http://h/a", "upsert", seq, 0), ("http://h/a", "remove", seq + 1, 0),
