@@ -78,8 +78,12 @@ def _xml_escape(text: Column) -> Column:
 
 
 def rdf_xml(triples: Column) -> Column:
-    """RDF/XML text: one rdf:Description per triple."""
+    """RDF/XML text: one rdf:Description per triple.
+
+    NULL if a predicate doesn't end in an XML name, as this format can't write it.
+    """
     local_re = r"([A-Za-z_][A-Za-z0-9_.\-]*)$"
+    nameless = F.exists(triples, lambda t: ~t["p"].rlike(local_re))
 
     def element(t):
         local = F.regexp_extract(t["p"], local_re, 1)
@@ -102,8 +106,8 @@ def rdf_xml(triples: Column) -> Column:
                         F.lit("\n  </rdf:Description>\n"))
 
     body = F.array_join(F.transform(_sorted(triples), element), "")
-    return F.concat(F.lit('<?xml version="1.0" encoding="UTF-8"?>\n<rdf:RDF xmlns:rdf="' + RDF_NS
-                          + '">\n'), body, F.lit("</rdf:RDF>\n"))
+    return F.when(~nameless, F.concat(F.lit('<?xml version="1.0" encoding="UTF-8"?>\n<rdf:RDF xmlns:rdf="' + RDF_NS
+                                            + '">\n'), body, F.lit("</rdf:RDF>\n")))
 
 
 def serialize(triples: Column, lang: str) -> Column:

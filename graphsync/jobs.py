@@ -46,9 +46,9 @@ def event_uri(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", event_uri_expr(F.col("base_url"), F.col("identifier")).alias("uri"))
 
 
-def reject_malformed_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages whose URI cannot be built or does not parse, with the reason."""
-    return ev.reject_malformed(read_change_events(spark, base_dir))
+def reject_malformed_events(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Messages whose URI cannot be built or does not parse, with the reason; written to the store's dead letters."""
+    return _published(spark, store_root, "malformed", "dead_letters", ev.reject_malformed(read_change_events(spark, base_dir)))
 
 
 def classify_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,15 +174,15 @@ def load_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
     return mp.load_mappings(read_table(spark, base_dir, "field_mappings"))
 
 
-def mapping_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected mapping rules, and resources whose transform key selects no mapping."""
+def mapping_dead_letters(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rejected mapping rules, and resources whose transform key selects no mapping; written to the store's dead letters."""
     run = IndexerRun(spark, base_dir)
     rules = mp.mapping_dead_letters(run.tables.field_mappings).select(
         F.lit("bad_rule").alias("reason"), "transform_key", "node_type", "line_no", "line",
         F.lit(None).cast("string").alias("uri"))
     unmapped = _selected(run).where(F.col("mapping_error").isNotNull()).select(
         F.col("mapping_error").alias("reason"), "transform_key", "uri")
-    return rules.unionByName(unmapped, allowMissingColumns=True)
+    return _published(spark, store_root, "mapping-letters", "dead_letters", rules.unionByName(unmapped, allowMissingColumns=True))
 
 
 def audit_containment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,10 +232,10 @@ def latest_action(spark: SparkSession, base_dir: str) -> DataFrame:
     return IndexerRun(spark, base_dir).latest()
 
 
-def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected message, lookup and sink action, with its reason."""
-    return IndexerRun(spark, base_dir).dead_letters.dropDuplicates(
-        ["seq", "hop", "indexer", "reason"])
+def dead_letters(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every rejected message, lookup and sink action, with its reason; written to the store's dead letters."""
+    letters = IndexerRun(spark, base_dir).dead_letters.dropDuplicates(["seq", "hop", "indexer", "reason"])
+    return _published(spark, store_root, "letters", "dead_letters", letters)
 
 
 def dead_letter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,10 +252,14 @@ def _search_latest(run: IndexerRun, name: str = "search") -> DataFrame:
     return run.latest().where(F.col("indexer") == name).select("uri", "op", "seq", "hop")
 
 
-def maintain_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The search index after the change log, from the stored prior index."""
+def maintain_search_index(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """The search index after the change log, from the stored prior index.
+
+    It becomes a new version of the store's table.
+    """
     run = IndexerRun(spark, base_dir)
-    return se.apply_latest(run.tables.search_index, _search_latest(run), run.documents)
+    index = se.apply_latest(run.tables.search_index, _search_latest(run), run.documents)
+    return _published(spark, store_root, "search", "search", index, run)
 
 
 def search_index_from_empty(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,11 +313,14 @@ def _store(spark: SparkSession, root: str | None, label: str) -> SinkStore:
     return SinkStore(spark, root or scratch_root(spark, label))
 
 
-def _published(spark: SparkSession, root: str | None, label: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as a new version of the store's table ``name`` and return what was written."""
+def _published(spark: SparkSession, root: str | None, label: str, name: str, df: DataFrame, run: IndexerRun | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the store's table ``name`` and return what was written.
+
+    With ``run`` the store also records the highest seq of its messages as applied to the table.
+    """
     store = _store(spark, root, label)
-    store.publish(name, df)
-    return store.read(name, df.schema)
+    store.publish(name, df, {} if run is None else {name: run.messages.agg(F.max("seq")).first()[0]})
+    return store.read(name, df.schema).select(*df.columns)
 
 
 def _record_of(run: IndexerRun) -> DataFrame:
@@ -396,8 +403,11 @@ def journal_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return acts.select("seq", "hop", "uri", journal_name_expr(F.col("uri"), F.col("ts")).alias("name"))
 
 
-def serialize_graphs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each parsed graph rendered in the language of each RDF-file indexer."""
+def serialize_graphs(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Each parsed graph rendered in the language of each RDF-file indexer.
+
+    Graphs that a language can't express go to the store's dead letters.
+    """
     run = IndexerRun(spark, base_dir)
     langs = sorted({ix.rdf_lang or "TURTLE" for ix in run.indexers if ix.target == "rdf_file"})
     graphs = run.profile.where("found").select(F.col("uri").alias("graph"), "triples")
@@ -408,35 +418,46 @@ def serialize_graphs(spark: SparkSession, base_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    out = cut_lineage(out)
+    _store(spark, store_root, "unwritable").publish("dead_letters", out.where("content is null").select(
+        F.col("graph").alias("uri"), F.concat(F.lit("not expressible in "), "rdf_lang").alias("reason")))
+    return out.where("content is not null")
 
 
 def archive_rdf(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Final RDF archive: one file per (indexer, path), written as ``folder/indexer/path``."""
+    """Final RDF archive: one file per (indexer, path), written as ``folder/indexer/path``.
+
+    The table itself lies in a store under ``folder/_table``.
+    """
     from graphsync.operators.archive import export_tree, rdf_archive
-    files = cut_lineage(rdf_archive(IndexerRun(spark, base_dir)))
-    export_tree(files.withColumn("path", F.concat_ws("/", "indexer", "path")),
-                folder or scratch_root(spark, "rdf-archive"))
+    folder = folder or scratch_root(spark, "rdf-archive")
+    files = _published(spark, f"{folder}/_table", "", "rdf_files", rdf_archive(IndexerRun(spark, base_dir)))
+    refused = export_tree(files.withColumn("path", F.concat_ws("/", "indexer", "path")), folder)
+    _store(spark, f"{folder}/_table", "").publish("dead_letters", refused)
     return files
 
 
 def archive_xml(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Final XML archive: one file per path, the last write wins; written under ``folder``."""
+    """Final XML archive: one file per path, the last write wins; written under ``folder``.
+
+    The table itself lies in a store under ``folder/_table``.
+    """
     from graphsync.operators.archive import export_tree, xml_archive
-    files = cut_lineage(xml_archive(IndexerRun(spark, base_dir)))
-    export_tree(files, folder or scratch_root(spark, "xml-archive"))
+    folder = folder or scratch_root(spark, "xml-archive")
+    files = _published(spark, f"{folder}/_table", "", "xml_files", xml_archive(IndexerRun(spark, base_dir)))
+    _store(spark, f"{folder}/_table", "").publish("dead_letters", export_tree(files, folder))
     return files
 
 
-def journal_named_fields(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def journal_named_fields(spark: SparkSession, base_dir: str, folder: str | None = None, store_root: str | None = None) -> DataFrame:
     """Journal entries: one per named-field action, the whole history kept.
 
-    With ``folder`` they are also exported as files.
+    They are added to the store's journal as one batch. With ``folder`` they are
+    also exported as files.
     """
     from graphsync.operators.archive import export_tree, journal_entries, journal_files
-    entries = journal_entries(IndexerRun(spark, base_dir))
+    entries = _published(spark, store_root, "journal", "journal", journal_entries(IndexerRun(spark, base_dir)))
     if folder:
-        entries = cut_lineage(entries)
         export_tree(journal_files(entries), folder)
     return entries
 
@@ -534,14 +555,19 @@ def _reindex(run: IndexerRun, store: SinkStore, targets: DataFrame) -> DataFrame
 
 
 def reindex_from_requests(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
-    """Every upsert the reindex requests cause, per indexer, applied to the store's sinks."""
+    """Every upsert the reindex requests cause, per indexer, applied to the store's sinks.
+
+    The store's table ``reindex_answers`` holds the status and message of each request.
+    """
     from graphsync.plans import reindex as rp
     from graphsync.plans.batch import seed_from_tables
     run = IndexerRun(spark, base_dir)
     store = _store(spark, store_root, "reindex")
     if not store.labels():
         seed_from_tables(store, run)
-    return _reindex(run, store, rp.targets_of(run))
+    upserts = _reindex(run, store, rp.targets_of(run))
+    store.publish("reindex_answers", rx.validate_requests(run.tables.reindex_requests).select("request_id", "status", "message"))
+    return upserts
 
 
 def crawl_from_change_log(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
@@ -575,11 +601,11 @@ def unreachable_resources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- triple index maintenance ------------------------------------------------------
 
-def _triple_run(run: IndexerRun, ops: tuple[str, ...] = ("upsert", "remove")):
+def _triple_run(run: IndexerRun, ops: tuple[str, ...] = ("upsert", "remove"), subtree: bool = False):
     from graphsync.operators.triple_index import TripleIndexRun
     acts = run.actions.where((F.col("indexer") == "triples") & F.col("op").isin(*ops))
     graphs = run.profile.where("found").select("uri", "triples")
-    return TripleIndexRun(run.tables.triple_store, acts, graphs)
+    return TripleIndexRun(run.tables.triple_store, acts, graphs, subtree=subtree)
 
 
 def delete_triples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -592,9 +618,14 @@ def replace_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     return _triple_run(IndexerRun(spark, base_dir), ("upsert",)).final_index()
 
 
-def maintain_triple_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The triple index after the whole ordered change log."""
-    return _triple_run(IndexerRun(spark, base_dir)).final_index()
+def maintain_triple_index(spark: SparkSession, base_dir: str, store_root: str | None = None, subtree: bool = False) -> DataFrame:
+    """The triple index after the whole ordered change log.
+
+    It becomes a new version of the store's table. With ``subtree`` a removal
+    deletes all that lies within the resource, not only what it links to.
+    """
+    run = IndexerRun(spark, base_dir)
+    return _published(spark, store_root, "triples", "triples", _triple_run(run, subtree=subtree).final_index(), run)
 
 
 def export_sparql_updates(spark: SparkSession, base_dir: str, folder: str | None = None,

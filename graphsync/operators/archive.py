@@ -8,6 +8,9 @@ truth and a replayed batch simply rewrites it.
 
 from __future__ import annotations
 
+import errno
+import os
+import re
 import sys
 from collections.abc import Iterator
 from uuid import uuid4
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.archive import archive_path, journal_name
 from graphsync.functions.rdf_text import serialize
+from graphsync.session import cut_lineage
 from graphsync.sources.resources import current_resources
 from graphsync.sources.transforms import format_record
 
@@ -56,7 +60,7 @@ def rdf_archive(run) -> DataFrame:
         none = F.array().cast(graphs.schema["triples"].dataType)
         content = serialize(F.coalesce(kept, none), lang)
         parts.append(files.join(graphs, "uri", "left").select(
-            "indexer", "path", "uri", "op", "seq", content.alias("content")))
+            "indexer", "path", "uri", "op", "seq", content.alias("content")).where("content is not null"))
     if not parts:
         return run.spark.createDataFrame(
             [], "indexer string, path string, uri string, op string, seq bigint, content string")
@@ -105,29 +109,39 @@ def journal_entries(run, indexer: str = "journal") -> DataFrame:
                     .otherwise(F.lit("")).alias("content")))
 
 
-def export_tree(files: DataFrame, root: str) -> None:
+def _file_system(root: str) -> tuple[FileSystem, str]:
+    """File system and folder of ``root``, also where Hadoop names the scheme in its own way."""
+    return FileSystem.from_uri(re.sub("^dbfs:/+", "/dbfs/", re.sub("^s3[an]:", "s3:", root)))
+
+
+def export_tree(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to ``root/<path>``, one file per path.
 
+    Returns path and reason of the files that the file system refuses, such as
+    those with over-long names.
+
     The executors write the files, on any file system that ``root`` names and
     every executor sees. A file gets its name once it is whole, so a task that is
     run again leaves no torn file.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, base = FileSystem.from_uri(root)
-        n = 0
+        fs, base = _file_system(root)
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 target = f"{base}/{path.as_py()}"
                 partial = f"{target.rpartition('/')[0]}/.{uuid4().hex}"
-                fs.create_dir(target.rpartition("/")[0], recursive=True)
-                with fs.open_output_stream(partial) as out:
-                    out.write(content.as_py() or b"")
-                fs.move(partial, target)
-            n += len(batch)
-        yield pa.RecordBatch.from_pydict({"n": [n]})
+                try:
+                    fs.create_dir(target.rpartition("/")[0], recursive=True)
+                    with fs.open_output_stream(partial) as out:
+                        out.write(content.as_py() or b"")
+                    fs.move(partial, target)
+                except OSError as error:
+                    if error.errno not in (errno.ENAMETOOLONG, errno.EINVAL, errno.ENOTDIR, errno.EISDIR):
+                        raise
+                    yield pa.RecordBatch.from_pydict({"path": [path.as_py()], "reason": [os.strerror(error.errno)]})
 
-    written = files.select("path", F.col("content").cast("binary").alias("content")).mapInArrow(write, "n long")
-    written.agg(F.sum("n")).collect()
+    return cut_lineage(files.select("path", F.col("content").cast("binary").alias("content"))
+                       .mapInArrow(write, "path string, reason string"))
 
 
 def read_tree(paths: DataFrame, root: str) -> DataFrame:
@@ -136,7 +150,7 @@ def read_tree(paths: DataFrame, root: str) -> DataFrame:
     Files are opened by name: Spark's own readers skip names that begin with '_' or '.'.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, base = FileSystem.from_uri(root)
+        fs, base = _file_system(root)
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 with fs.open_input_stream(f"{base}/{path}") as file:

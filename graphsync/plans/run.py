@@ -58,6 +58,10 @@ class IndexerRun:
         other._persisted = self._persisted
         return other
 
+    def reopened(self) -> "IndexerRun":
+        """A run over the same tables as they are now."""
+        return IndexerRun(self.spark, self.tables.base_dir, self.vocab, self._messages, self._indexers, self._persist)
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a shared intermediate once, in the reliable checkpoint folder.
 

@@ -21,7 +21,7 @@ from graphsync.files import SharedFolder
 from graphsync.session import ensure_checkpoint_dir
 
 #: Key of each table that is split into parts.
-KEYS = {"search": "doc_id", "triples": "s", "rdf_files": "path", "xml_files": "path"}
+KEYS = {"search": "doc_id", "triples": "s", "rdf_files": "path", "xml_files": "path", "profiles": "uri", "records": "subject"}
 PARTS = 32
 _PART = "_part"
 
@@ -77,15 +77,19 @@ class SinkStore:
         labels = self.labels()
         return json.loads(self.files.read(f"{self.root}/_commits/{labels[-1]}.json")) if labels else {}
 
-    def commit(self, label: str, tables: dict, applied: dict) -> None:
-        """Record ``label`` as complete: where the tables it wrote lie, and the seqs applied."""
+    def commit(self, label: str, tables: dict, applied: dict, **notes: dict) -> None:
+        """Record ``label`` as complete: where the tables it wrote lie, and the seqs applied.
+
+        ``notes`` are kept by table until a later commit replaces them.
+        """
         previous = self.state()
         merged = dict(previous.get("applied", {}))
         for sink, seq in applied.items():
             if seq is not None:
                 merged[sink] = max(seq, merged.get(sink, seq))
-        self.files.write(f"{self.root}/_commits/{label}.json",
-                         json.dumps({"tables": previous.get("tables", {}) | tables, "applied": merged}))
+        record = previous | {name: previous.get(name, {}) | note for name, note in notes.items()}
+        record |= {"tables": previous.get("tables", {}) | tables, "applied": merged}
+        self.files.write(f"{self.root}/_commits/{label}.json", json.dumps(record))
 
     # --- parts ----------------------------------------------------------------
     @cached_property

@@ -10,15 +10,17 @@ import pytest
 from graphsync import jobs
 from graphsync.functions.rdf_text import serialize
 from graphsync.functions.turtle import parse_turtle
+from graphsync.operators.archive import _file_system, export_tree, read_tree
 from graphsync.operators.facts import cascade_chains
 from graphsync.operators.triple_index import TripleIndexRun
 from graphsync.plans.batch import DEAD, SEARCH, apply_messages, read_history
 from graphsync.plans.run import IndexerRun
 from graphsync.plans.store import SinkStore
 from graphsync.sources.tables import SCHEMAS, read_table, table_path
+from graphsync.streaming.stream import run_to_end
 from pyspark.sql import functions as F
 
-from helpers import ROOT, message, node, record, resource, write_tables
+from helpers import INDEXERS, ROOT, message, node, record, resource, write_tables
 
 TRIPLE = "struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>"
 
@@ -88,6 +90,46 @@ def test_streams_read_single_files_and_folders(spark, table_dir, as_file):
     assert rows(jobs.stream_search_index(spark, table_dir)) == rows(jobs.maintain_search_index(spark, table_dir)) != []
 
 
+def test_a_stream_sees_fetches_that_arrive_between_its_batches(spark, table_dir):
+    def fetched(title, minutes, key="default"):
+        return resource(f"{ROOT}/a", node("/a", title=title, key=key), minutes=minutes)
+
+    write_tables(spark, table_dir, resources=[fetched("old", 0)])
+    run, store = IndexerRun(spark, table_dir), SinkStore(spark, f"{table_dir}/store", parts=2)
+    for k, fetch in enumerate([None, fetched("new", 5), fetched("newer", 5 + 1)]):
+        if fetch:
+            spark.createDataFrame([fetch], SCHEMAS["resources"]).write.mode("append").parquet(table_path(table_dir, "resources"))
+        spark.createDataFrame([message(k + 1, "/a")], SCHEMAS["change_messages"]).write.mode("append").parquet(f"{table_dir}/log")
+        run_to_end(run, store, f"{table_dir}/log", f"{table_dir}/checkpoint")
+        titles = store.read("triples", "s string").where("p like '%title'").select("o")
+        assert rows(titles) == [(["old", "new", "newer"][k],)]
+
+
+def test_refused_paths_and_unwritable_graphs_are_reported(spark, table_dir):
+    files = spark.createDataFrame([("a/b", "x"), ("n" * 300, "y")], "path string, content string")
+    assert [r["path"] for r in export_tree(files, f"{table_dir}/tree").collect()] == ["n" * 300]
+    assert rows(read_tree(files.limit(1), f"{table_dir}/tree")) == [("a/b", "x")]
+    assert _file_system("dbfs:/x/y")[1] == "/dbfs/x/y"
+    graph = spark.createDataFrame([([("http://h/a", f"http://h/terms/{n}", "x", "literal", "", "")],) for n in ("12", "t12")],
+                                  f"triples array<{TRIPLE}>")
+    assert [r[0] is None for r in graph.select(serialize(F.col("triples"), "RDF/XML")).collect()] == [True, False]
+
+
+def test_jobs_write_their_tables(spark, table_dir):
+    write_tables(spark, table_dir, change_messages=[message(5, "/a"), message(6, "/a b")], resources=[resource(f"{ROOT}/a", node("/a"))],
+                 transform_results=[record(f"{ROOT}/a", "default", '[{"title": ["x"]}]')], reindex_requests=[(1, None, None, None, "tester")],
+                 indexers=[*INDEXERS, ("journal", "NAMEDFIELDS", "journal", None, None, None)])
+    for job, table in [("maintain_search_index", "search"), ("maintain_triple_index", "triples"), ("dead_letters", "dead_letters"),
+                       ("reject_malformed_events", "dead_letters"), ("journal_named_fields", "journal")]:
+        root = f"{table_dir}/{job}"
+        result = rows(getattr(jobs, job)(spark, table_dir, store_root=root))
+        store = SinkStore(spark, root)
+        assert result and len(store.read(table, "x int").collect()) == len(result)
+    assert SinkStore(spark, f"{table_dir}/maintain_triple_index").state()["applied"] == {"triples": 6}
+    jobs.reindex_from_requests(spark, table_dir, f"{table_dir}/answers")
+    assert [r["status"] for r in SinkStore(spark, f"{table_dir}/answers").read("reindex_answers", "").collect()] == [400]
+
+
 def test_triple_index_takes_any_seq(spark):
     seq = 2**62
     actions = spark.createDataFrame([("http://h/a", "upsert", seq, 0), ("http://h/a", "remove", seq + 1, 0),
