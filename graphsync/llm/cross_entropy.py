@@ -119,7 +119,7 @@ def fit(documents: DataFrame, is_target: Column, text: str = "text") -> Models:
 
     counts = written(documents.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("chosen"))
                      .mapInArrow(count, _COUNTS).groupBy("bucket")
-                     .applyInArrow(add, _COUNTS + ", words long, target_tokens long, tokens long"), "ngram-counts")
+                     .applyInArrow(add, _COUNTS + ", words long, target_tokens long, tokens long"), "ngram-counts", compression="zstd")
     words, target, tokens = (x or 0 for x in counts.agg(F.sum("words"), F.sum("target_tokens"), F.sum("tokens")).first())
     return Models(counts.select("bucket", "grams", "target", "background"), buckets, words, (target, tokens))
 
@@ -157,24 +157,24 @@ def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[
         return pa.table({"portion": asked["portion"], "bucket": asked["bucket"], "counts": pa.array(out, pa.binary())})
 
     def measure(part: pa.Table, answers: pa.Table) -> pa.Table:
-        part, grams = part.combine_chunks(), distinct(part["_text"])
+        part = part.combine_chunks()
+        groups = [(done, g, *_grams(g)) for done, t in zip(np.cumsum([0, *map(len, part["_text"].chunks)]), part["_text"].chunks)
+                  for g in word_groups(t, FOLDED_WORDS)]
+        # The place of each n-gram among the distinct ones, in whose order the answers come.
+        places = np.unique(np.concatenate([x for g in groups for x in g[2:4]] or [np.zeros(0, np.uint64)]), return_inverse=True)[1]
         answers = answers.sort_by("bucket")["counts"].to_pylist()
         counts = np.concatenate([_unpacked(x, np.int64).reshape(2, -1) for x in answers] or [np.zeros((2, 0), np.int64)], axis=1)
         tokens, total = np.zeros(len(part), np.int64), np.zeros((2, len(part)))
-        done = 0
-        for texts in part["_text"].chunks:
-            for group in word_groups(texts, FOLDED_WORDS):
-                word, pair, at = _grams(group)
-                word, pair = np.searchsorted(grams, word), np.searchsorted(grams, pair)
-                rows = len(group.bounds) - 1
-                own = slice(done + group.first, done + group.first + rows)
-                tokens[own] = np.diff(group.bounds)
-                for k in range(2):
-                    single = counts[k][word]
-                    chance = (single + 1) / (n_tokens[k] + n_words + 1)
-                    chance[at] = (counts[k][pair] + _SMOOTHING * chance[at]) / (single[at - 1] + _SMOOTHING)
-                    total[k, own] = np.bincount(group.rows(), -np.log(chance), rows)
-            done += len(texts)
+        for done, group, word, pair, at in groups:
+            word, pair, places = np.split(places, [len(word), len(word) + len(pair)])
+            rows = len(group.bounds) - 1
+            own = slice(done + group.first, done + group.first + rows)
+            tokens[own] = np.diff(group.bounds)
+            for k in range(2):
+                single = counts[k][word]
+                chance = (single + 1) / (n_tokens[k] + n_words + 1)
+                chance[at] = (counts[k][pair] + _SMOOTHING * chance[at]) / (single[at - 1] + _SMOOTHING)
+                total[k, own] = np.bincount(group.rows(), -np.log(chance), rows)
         loss = total / np.maximum(tokens, 1)
         return pa.table([*(part[c] for c in range(len(keep))), pa.array(tokens), pa.array(loss[0]), pa.array(loss[1])],
                         names=[*keep, "n_tokens", "target_loss", "background_loss"])

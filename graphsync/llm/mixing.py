@@ -4,8 +4,9 @@ A source that holds a share p of all tokens gets a weight in proportion to
 p ** exponent. The exponent is found by bisection: the largest that still reaches
 a wanted entropy of the mix, or where no source is repeated more often than
 allowed. Each source then fills its part of the budget with whole passes over its
-documents, and a last, partial one. Every pass is a permutation of hashed blocks;
-the last pass stops at the document with which the budget is met.
+documents, and a last, partial one. Documents are dealt into blocks by a hash, and
+every pass takes the blocks, and the documents of each, in an order of its own; the
+last pass stops at the document with which the budget is met.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ _STEPS = 4  # bisection steps that one look at the sources decides
 _LEVELS = 16
 #: A source's documents are dealt into about one block per so many tokens.
 BLOCK_TOKENS = 1_000_000
+#: Primes: a pass steps through the blocks by one of them.
+_STRIDES = (1_000_003, 1_299_709, 1_618_033, 2_750_159)
 
 
 def word_count(text: Column) -> Column:
@@ -110,12 +113,16 @@ def mix_sources(documents: DataFrame, source: str = "source", text: str = "text"
     cuts = (last.withColumn("upto", F.col("before") + upto).where("upto > rest")
             .groupBy(F.col("of").alias("cut_of")).agg(F.min("_place").alias("cut")))
     plan = written(plan.join(cuts, F.col("_source").eqNullSafe(F.col("cut_of")), "left")
-                   .select(F.col("_source").alias("of"), "weight", "passes", F.coalesce("cut", F.lit(1.0)).alias("cut")),
+                   .select(F.col("_source").alias("of"), "weight", "passes", "blocks", F.coalesce("cut", F.lit(1.0)).alias("cut")),
                    "mix-cuts")
 
     drawn = rows.join(plan, small).withColumn(
         "pass", F.explode(F.expr("filter(sequence(0, int(floor(passes))), p -> p < floor(passes) or _place < cut)")))
-    # Each pass has its own permutation, and fills its stretch of the whole mix.
-    inside = F.when(F.col("pass") < F.floor("passes"), F.pmod(F.col("_place") + F.col("pass") * 0.6180339887498949, F.lit(1.0)))
-    inside = F.coalesce(inside, F.col("_place") / F.col("cut") * (F.col("passes") - F.floor("passes")))
+    # Each pass has its own permutation of blocks and documents, and fills its stretch of the whole mix.
+    whole = F.col("pass") < F.floor("passes")
+    held = F.when(whole, F.col("blocks")).otherwise(F.ceil(F.col("cut") * F.col("blocks")))
+    stride = F.get(F.array(*map(F.lit, _STRIDES)), F.col("pass") % len(_STRIDES))
+    block = F.pmod(F.floor(F.col("_place") * F.col("blocks")) * stride + F.xxhash64(F.lit(seed), "pass") % 1_000_000, held)
+    within = F.pmod(F.xxhash64("pass", "_place"), F.lit(1 << 52)) / float(1 << 52)
+    inside = (block + within) / held * F.when(whole, F.lit(1.0)).otherwise(F.col("passes") - F.floor("passes"))
     return drawn.select("row", "n_tokens", "weight", "pass", ((F.col("pass") + inside) / F.col("passes")).alias("position"))

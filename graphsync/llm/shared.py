@@ -15,15 +15,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet next to the checkpoints and read it back.
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet (with ``options`` of the writer) next to the checkpoints and read it back.
 
     Unlike a cached table it outlives a lost executor, and later readers prune
     its columns.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -242,6 +242,19 @@ def test_mix_reaches_its_weights(spark):
         assert copies.max() - copies.min() <= 1
 
 
+def test_each_pass_has_an_order_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 250)
+    df = spark.createDataFrame([(k, "a", "w " * 5) for k in range(200)], "doc_id long, source string, text string")
+    mix = mixing.mix_sources(df, budget_share=3.5).selectExpr("row.doc_id", "pass", "position").toPandas().sort_values("position")
+    assert mix["pass"].is_monotonic_increasing and mix.position.between(0, 1).all() and mix.position.is_unique
+    orders = [part.doc_id.tolist() for _, part in mix.groupby("pass")]
+    assert [len(set(x)) for x in orders] == [200, 200, 200, 100]
+    for k, one in enumerate(orders):
+        for other in orders[k + 1:]:
+            both = {frozenset(x) for x in zip(one, one[1:])} & {frozenset(x) for x in zip(other, other[1:])}
+            assert len(both) < 20
+
+
 def test_empty_tables(spark):
     df, ids = documents(spark, []), []
     for out in (quality_rules.apply_rules(df), near_dedup.near_duplicates(df), pii.classify(pii.find_spans(df), pii.fit(pii.find_spans(df))),
