@@ -8,7 +8,9 @@ the background model; low values read like the target.
 The counts grow with the corpus, so they are a table, dealt into buckets by hash.
 Documents are scored in portions: each asks every bucket once for the counts of
 its distinct n-grams, so a frequent n-gram is no more work than a rare one.
-Sorted n-grams (hashes of 56 bits) and their counts travel as packed arrays.
+Sorted n-grams (hashes of 56 bits) and their counts travel as packed arrays. N-grams
+that occur once, and not in the target, are left out of the table: what a counted
+document doesn't find there is its own.
 """
 
 from __future__ import annotations
@@ -102,7 +104,7 @@ def fit(documents: DataFrame, is_target: Column, text: str = "text") -> Models:
                 target = np.concatenate([target, target[at]]).astype(np.int64)
                 found.append(_sum(np.concatenate([word, pair]), np.stack([target, np.ones_like(target)])))
                 size += len(group.data)
-                if size >= 2 * PORTION_BYTES:
+                if size >= PORTION_BYTES:
                     yield pack(found)
                     found, size = [], 0
         if found:
@@ -111,10 +113,10 @@ def fit(documents: DataFrame, is_target: Column, text: str = "text") -> Models:
     def add(part: pa.Table) -> pa.Table:
         counts = np.stack([_unpack(part[c], np.int64) for c in ("target", "background")])
         grams, counts = _sum(_unpack(part["grams"], np.uint64), counts)
-        word = (grams & _WORD).astype(bool)
+        word, kept = (grams & _WORD).astype(bool), (counts[0] > 0) | (counts[1] > 1)
         return pa.table({
-            "bucket": part["bucket"][:1], "grams": pa.array([_packed(grams)], pa.binary()),
-            "target": pa.array([_packed(counts[0])], pa.binary()), "background": pa.array([_packed(counts[1])], pa.binary()),
+            "bucket": part["bucket"][:1], "grams": pa.array([_packed(grams[kept])], pa.binary()),
+            "target": pa.array([_packed(counts[0, kept])], pa.binary()), "background": pa.array([_packed(counts[1, kept])], pa.binary()),
             "words": [int(word.sum())], "target_tokens": [int(counts[0, word].sum())], "tokens": [int(counts[1, word].sum())]})
 
     counts = written(documents.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("chosen"))
@@ -124,9 +126,11 @@ def fit(documents: DataFrame, is_target: Column, text: str = "text") -> Models:
     return Models(counts.select("bucket", "grams", "target", "background"), buckets, words, (target, tokens))
 
 
-def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[str, ...] = (), counted: bool = True) -> DataFrame:
     """Columns ``keep``, then n_tokens, target_loss, background_loss and their difference.
 
+    ``counted`` tells that the models were fitted on these documents. Of others,
+    n-grams that the corpus holds once are taken for unseen.
     A null, empty or blank text has no tokens and 0 in every column.
     """
     table, buckets, n_words, n_tokens = models
@@ -164,6 +168,7 @@ def score(documents: DataFrame, models: Models, text: str = "text", keep: tuple[
         places = np.unique(np.concatenate([x for g in groups for x in g[2:4]] or [np.zeros(0, np.uint64)]), return_inverse=True)[1]
         answers = answers.sort_by("bucket")["counts"].to_pylist()
         counts = np.concatenate([_unpacked(x, np.int64).reshape(2, -1) for x in answers] or [np.zeros((2, 0), np.int64)], axis=1)
+        counts[1] = np.maximum(counts[1], int(counted))
         tokens, total = np.zeros(len(part), np.int64), np.zeros((2, len(part)))
         for done, group, word, pair, at in groups:
             word, pair, places = np.split(places, [len(word), len(word) + len(pair)])

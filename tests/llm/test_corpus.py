@@ -204,20 +204,25 @@ def test_models_prefer_their_target(spark):
 def test_losses_equal_brute_force_over_a_large_vocabulary(spark):
     rng = random.Random(4)
     rows = [(k, " ".join(f"w{rng.randrange(rng.choice([50, 200_000]))}" for _ in range(400))) for k in range(500)] + [(900, None)]
-    one, two, n = collections.Counter(), collections.Counter(), 0
-    for _, t in rows:
-        w = words(t)
-        one.update(w), two.update(zip(w, w[1:]))
-    n = sum(one.values())
-    assert len(one) > 1 << 16
+
+    def counts(chosen):
+        one, two = collections.Counter(), collections.Counter()
+        for _, t in chosen:
+            w = words(t)
+            one.update(w), two.update(zip(w, w[1:]))
+        return one, two, sum(one.values())
+
+    background, target = counts(rows), counts(rows[:100])
+    assert len(background[0]) > 1 << 16
     df = documents(spark, rows)
     models = cross_entropy.fit(df, F.col("doc_id") < 100)
-    assert models.words == len(one)
+    assert models.words == len(background[0])
     for r in cross_entropy.score(df, models, keep=("doc_id",)).collect():
         w = words(dict(rows)[r["doc_id"]])
-        chance = [(one[x] + 1) / (n + len(one) + 1) for x in w]
-        chance[1:] = [(two[a, b] + 50 * p) / (one[a] + 50) for a, b, p in zip(w, w[1:], chance[1:])]
-        assert r["n_tokens"] == len(w) and abs(r["background_loss"] + np.log(chance).sum() / max(len(w), 1)) < 1e-9
+        for name, (one, two, n) in (("background_loss", background), ("target_loss", target)):
+            chance = [(one[x] + 1) / (n + len(background[0]) + 1) for x in w]
+            chance[1:] = [(two[a, b] + 50 * p) / (one[a] + 50) for a, b, p in zip(w, w[1:], chance[1:])]
+            assert r["n_tokens"] == len(w) and abs(r[name] + np.log(chance).sum() / max(len(w), 1)) < 1e-9
 
 
 def test_telling_words_stand_out_among_many_common_ones(spark):
