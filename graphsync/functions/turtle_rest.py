@@ -35,6 +35,13 @@ _TOKEN = re.compile(rf"""(?:\s|\#[^\r\n]*)*+(?:
 _CONTROL = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 
 
+def _resolved(base: str, iri: str) -> str:
+    """``iri`` read at ``base``. One with a scheme stays as it is, and an empty fragment is kept: namespaces end in one."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.\-]*:", iri):
+        return iri
+    return urljoin(base, iri) + ("#" if iri.endswith("#") else "")
+
+
 def _unescaped(text: str) -> str:
     def char(m: re.Match) -> str:
         return chr(int(m[1][1:], 16)) if m[1][0] in "uU" and len(m[1]) > 1 else _CONTROL[m[1]]
@@ -117,7 +124,7 @@ class _Graph:
 
     def iri(self) -> str:
         if self.kind == "iri":
-            return urljoin(self.base, _unescaped(self.next()[1:-1]))
+            return _resolved(self.base, _unescaped(self.next()[1:-1]))
         if self.kind != "name":
             raise ValueError("IRI expected")
         prefix, _, local = self.next().partition(":")

@@ -652,6 +652,44 @@ def reconcile_triple_index(spark: SparkSession, base_dir: str, store_root: str |
     return repairs
 
 
+def purge_removed_subtrees(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Entries of the maintained indexes that lie within a resource removed since they were written.
+
+    Both indexes become new versions of the store's tables without them.
+    """
+    from graphsync.operators.audit import orphans
+    run, store = IndexerRun(spark, base_dir), _store(spark, store_root, "purged")
+    search = cut_lineage(se.apply_latest(run.tables.search_index, _search_latest(run), run.documents))
+    triples = cut_lineage(_triple_run(run).final_index())
+    stated = run.profile.where("found").select("uri", F.explode(F.array_distinct(F.transform("triples", lambda t: t["s"]))).alias("s"))
+    upserted = run.actions.where("indexer = 'triples' and op = 'upsert'").groupBy("uri").agg(F.max("seq").alias("seq"))
+    written = stated.join(upserted, "uri").groupBy("s").agg(F.max("seq").alias("written"))
+    entries = (search.groupBy(F.col("doc_id").alias("entry")).agg(F.max("indexed_seq").alias("written")).withColumn("indexer", F.lit("search"))
+               .unionByName(triples.select("s").distinct().join(written, "s", "left").select(
+                   F.col("s").alias("entry"), "written", F.lit("triples").alias("indexer"))))
+    found = cut_lineage(orphans(entries, _removals(run)))
+    for table, index, key in (("search", search, "doc_id"), ("triples", triples, "s")):
+        gone = found.where(F.col("indexer") == table).select(F.col("entry").alias(key))
+        store.publish(table, index.join(gone, key, "left_anti"))
+    return found
+
+
+def resource_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each resource existed, from appearance to removal, and who changed it."""
+    from graphsync.operators.audit import lifetimes
+    run = IndexerRun(spark, base_dir)
+    return lifetimes(run.events.join(run.distinct.select("seq", "user_name"), "seq"))
+
+
+def unmapped_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Properties that indexable resources carry but their field mapping leaves out."""
+    from graphsync.operators.audit import unmapped_properties as left_out
+    run = IndexerRun(spark, base_dir)
+    indexable = run.profile.where("indexable").select("uri")
+    selected = _selected(run).where(F.col("node_type").isNotNull()).join(indexable, "uri", "left_semi")
+    return left_out(selected, mp.load_mappings(run.tables.field_mappings))
+
+
 # --- whole indexer: batch and stream ---------------------------------------------
 
 def _restricted(spark: SparkSession, base_dir: str, only: list[str] | None) -> IndexerRun:

@@ -40,3 +40,9 @@ def test_both_readers_serve_one_column(spark):
     got = {r["uri"]: (r["parse_ok"], r["triples"] and r["triples"][0]["s"]) for r in read_graphs(df, "body", "uri").collect()}
     assert got == {"http://g/1": (True, "http://g/1"), "http://g/2/x": (True, "http://g/y"),
                    "http://g/3": (False, []), "http://g/4": (None, None)}
+
+
+def test_namespaces_keep_their_empty_fragment():
+    body = "@prefix v: <http://v/#> . @prefix w: <#> . <http://h/a/../b> v:p [ w:q <x#> ] ."
+    assert set(read_turtle(body, "http://g/y")) == {
+        ("http://h/a/../b", "http://v/#p", "nested-1", "bnode", "", ""), ("_:nested-1", "http://g/y#q", "http://g/x#", "iri", "", "")}
