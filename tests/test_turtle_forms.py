@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
+
 from graphsync.functions.turtle import read_graphs
 from graphsync.functions.turtle_rest import read_turtle
 
@@ -46,3 +50,12 @@ def test_namespaces_keep_their_empty_fragment():
     body = "@prefix v: <http://v/#> . @prefix w: <#> . <http://h/a/../b> v:p [ w:q <x#> ] ."
     assert set(read_turtle(body, "http://g/y")) == {
         ("http://h/a/../b", "http://v/#p", "nested-1", "bnode", "", ""), ("_:nested-1", "http://g/y#q", "http://g/x#", "iri", "", "")}
+
+
+def test_the_graph_of_a_large_container_is_read_in_linear_time(spark):
+    # A container with made-up children, each listed twice.
+    children = ", ".join(f"<http://g/c/{i // 2}>" for i in range(200_000))
+    df = spark.createDataFrame([("http://g/c", f"<> <http://p> {children} .")], "uri string, body string")
+    start = time.monotonic()
+    assert read_graphs(df, "body", "uri").select(F.size("triples")).first()[0] == 100_000
+    assert time.monotonic() - start < 30
