@@ -21,3 +21,13 @@ def test_targets_are_stored_before_they_fan_out(spark, table_dir, monkeypatch):
     reasons = {(r["seq"], r["indexer"], r["reason"]) for r in run.dead_letters.collect()}
     assert reasons == {(1, "search", "transform_failed"), (3, None, "invalid_uri")}
     assert stored and not any("indexer" in columns for columns in stored)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_update_requests_join_rendered_graphs(spark, table_dir):
+    requests = jobs._triple_run(IndexerRun(spark, _tables(spark, table_dir))).requests()
+    assert "INSERT DATA" not in _plan(requests)
+    assert [(r["seq"], r["triples"]) for r in requests.where("kind = 'insert'").collect()] == [(1, 4)]
