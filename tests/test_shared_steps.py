@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from graphsync import jobs
+from graphsync.functions.rdf_text import turtle
 from graphsync.plans import run as run_module
 from graphsync.plans.run import IndexerRun
 
@@ -31,3 +34,17 @@ def test_update_requests_join_rendered_graphs(spark, table_dir):
     requests = jobs._triple_run(IndexerRun(spark, _tables(spark, table_dir))).requests()
     assert "INSERT DATA" not in _plan(requests)
     assert [(r["seq"], r["triples"]) for r in requests.where("kind = 'insert'").collect()] == [(1, 4)]
+
+
+def test_latest_actions_are_stored_before_sinks_filter_them(spark, table_dir):
+    latest = IndexerRun(spark, _tables(spark, table_dir)).latest()
+    assert "Aggregate" not in _plan(latest.where(F.url_encode("uri") != ""))
+
+
+def test_turtle_of_a_graph_with_many_subjects(spark):
+    fields = ("s", "p", "o", "o_kind", "datatype", "lang")
+    number = F.col("id").cast("string")
+    columns = (F.concat(F.lit("http://h/"), number), F.lit("http://h/p"), number, F.lit("literal"), F.lit(""), F.lit(""))
+    graph = spark.range(20_000).agg(F.collect_list(F.struct(*[c.alias(n) for c, n in zip(columns, fields)])).alias("t"))
+    text = graph.select(turtle(F.col("t"))).first()[0]
+    assert text.startswith('<http://h/0>\n    <http://h/p> "0" .\n<http://h/1>\n') and text.count(" .\n") == 20_000
