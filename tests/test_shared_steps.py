@@ -48,3 +48,16 @@ def test_turtle_of_a_graph_with_many_subjects(spark):
     graph = spark.range(20_000).agg(F.collect_list(F.struct(*[c.alias(n) for c, n in zip(columns, fields)])).alias("t"))
     text = graph.select(turtle(F.col("t"))).first()[0]
     assert text.startswith('<http://h/0>\n    <http://h/p> "0" .\n<http://h/1>\n') and text.count(" .\n") == 20_000
+
+
+def _counted(monkeypatch, module, name) -> list:
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given, **named: calls.append(name) or function(*given, **named))
+    return calls
+
+
+def test_a_batch_removes_copies_of_messages_once(spark, table_dir, monkeypatch):
+    calls = _counted(monkeypatch, run_module.ev, "distinct_messages")
+    totals = {r["indexer"]: (r["upserts"], r["removals"]) for r in jobs.index_changes_batch(spark, _tables(spark, table_dir)).collect()}
+    assert totals == {"search": (0, 1), "triples": (1, 1), "notify": (1, 1)}
+    assert len(calls) == 1
