@@ -61,3 +61,12 @@ def test_a_batch_removes_copies_of_messages_once(spark, table_dir, monkeypatch):
     totals = {r["indexer"]: (r["upserts"], r["removals"]) for r in jobs.index_changes_batch(spark, _tables(spark, table_dir)).collect()}
     assert totals == {"search": (0, 1), "triples": (1, 1), "notify": (1, 1)}
     assert len(calls) == 1
+
+
+def test_change_log_and_crawl_share_parsed_resources(spark, table_dir, monkeypatch):
+    calls = _counted(monkeypatch, run_module.rs, "resource_profile")
+    folder = write_tables(spark, table_dir, resources=[resource(f"{ROOT}/a", node("/a", title="A"))],
+                          change_messages=[message(1, "/a"), message(2, "/a/b", "NODE_REMOVED")])
+    upserts = {(r["uri"], r["indexer"]) for r in jobs.crawl_from_change_log(spark, folder).collect()}
+    assert upserts == {(f"{ROOT}/a", "triples"), (f"{ROOT}/a", "notify")}
+    assert len(calls) == 1
