@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphsync import jobs
 from graphsync.functions.rdf_text import turtle
+from graphsync.operators.archive import _latest_by_path
 from graphsync.plans import run as run_module
 from graphsync.plans.run import IndexerRun
 
@@ -70,3 +71,11 @@ def test_change_log_and_crawl_share_parsed_resources(spark, table_dir, monkeypat
     upserts = {(r["uri"], r["indexer"]) for r in jobs.crawl_from_change_log(spark, folder).collect()}
     assert upserts == {(f"{ROOT}/a", "triples"), (f"{ROOT}/a", "notify")}
     assert len(calls) == 1
+
+
+def test_archive_paths_are_built_once(spark):
+    latest = spark.createDataFrame([("x", "http://h/a", "upsert", 1, 0), ("x", "http://h/../b", "upsert", 2, 0)],
+                                   "indexer string, uri string, op string, seq long, hop int")
+    files = _latest_by_path(latest, ".ttl")
+    assert [r["path"] for r in files.collect()] == ["h/a.ttl"]
+    assert not any("encode" in line for line in _plan(files).splitlines() if "Filter" in line)
