@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphsync import jobs
 from graphsync.functions.rdf_text import turtle
+from graphsync.functions.uris import is_valid_uri
 from graphsync.operators.archive import _latest_by_path
 from graphsync.plans import run as run_module
 from graphsync.plans.run import IndexerRun
@@ -79,3 +80,11 @@ def test_archive_paths_are_built_once(spark):
     files = _latest_by_path(latest, ".ttl")
     assert [r["path"] for r in files.collect()] == ["h/a.ttl"]
     assert not any("encode" in line for line in _plan(files).splitlines() if "Filter" in line)
+
+
+def test_plain_uris_are_known_by_one_pattern(spark):
+    uris = {"http://h:80/a/b(1)": True, "http://h": True, "http://h/a%2Fb#c": True, "http://h/a\n": False, "http://h/a%2": False,
+            "http://h/é?q": True, "http://h:8a/": False, "a b": False}
+    judged = spark.createDataFrame([(u,) for u in uris], "uri string").select("uri", is_valid_uri(F.col("uri")).alias("valid"))
+    assert {r["uri"]: r["valid"] for r in judged.collect()} == uris
+    assert "OR" in _plan(judged)
