@@ -145,3 +145,16 @@ def test_triple_index_equals_replay_on_random_histories(spark):
         assert {t[0] for t in expected ^ set(prior)} <= touched
         subtree = TripleIndexRun(*inputs, subtree=True).final_index()
         assert {tuple(r) for r in subtree.collect()} == _replay(prior, graphs, actions, subtree=True)
+
+
+def test_order_keys_are_longs_where_seqs_allow(spark):
+    graph = [("a", "p", "a/b", "iri", "", ""), ("a/b", "p", "x", "literal", "", "")]
+    triples = "s string, p string, o string, o_kind string, datatype string, lang string"
+    graphs = spark.createDataFrame([("a", graph)], f"uri string, triples array<struct<{triples.replace(' string', ':string')}>>")
+    for first, kind in ((1, "bigint"), (2 ** 62, "decimal(28,0)")):
+        actions = [(first, 0, "a", "upsert"), (first + 1, 0, "a", "remove"), (first + 2, 0, "a/b", "remove")]
+        run = TripleIndexRun(spark.createDataFrame([("c", "p", "x", "literal", "", "")], triples),
+                             spark.createDataFrame(actions, "seq bigint, hop int, uri string, op string"), graphs)
+        assert dict(run.actions.dtypes)["tick"] == kind
+        assert [r["s"] for r in run.final_index().collect()] == ["c"]
+        assert [tuple(r) for r in run.scope_deletes().select("s", "root").collect()] == [("a/b", "a")]
